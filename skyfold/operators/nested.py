@@ -70,15 +70,18 @@ def has_location(doc: Column) -> Column:
 def flatten_forecast(raw: DataFrame, clock: Column) -> DataFrame:
     """RAW rows -> FLAT rows, one per pairing of a document's days with its hours.
 
-    ``clock`` stamps ``dw_createts``. Documents without a ``location`` member give no
-    rows; absent days or hours give one row with NULLs in their place.
+    ``clock`` stamps ``dw_createts``; it may be a constant or an expression over the RAW
+    row. Documents without a ``location`` member give no rows; absent days or hours give
+    one row with NULLs in their place.
     """
     docs = (
-        raw.select("filename", _doc(raw).alias("_doc"))
+        raw.select("filename", _doc(raw).alias("_doc"), clock.cast("timestamp").alias("_clock"))
         .where(has_location(F.col("_doc")))
-        .select("filename", "_doc", _days(F.col("_doc")).alias("_days"))
-        .select("filename", "_doc", F.explode_outer("_days").alias("_day"), _all_hours(F.col("_days")).alias("_hours"))
-        .select("filename", "_doc", "_day", F.explode_outer("_hours").alias("_hour"))
+        .select("filename", "_doc", "_clock", _days(F.col("_doc")).alias("_days"))
+        .select(
+            "filename", "_doc", "_clock", F.explode_outer("_days").alias("_day"), _all_hours(F.col("_days")).alias("_hours")
+        )
+        .select("filename", "_doc", "_clock", "_day", F.explode_outer("_hours").alias("_hour"))
     )
     return docs.select(
         "filename",
@@ -86,7 +89,7 @@ def flatten_forecast(raw: DataFrame, clock: Column) -> DataFrame:
         *location_columns(F.col("_doc")),
         *astro_columns(F.col("_day")),
         *hour_columns(F.col("_hour")),
-        clock.cast("timestamp").alias("dw_createts"),
+        F.col("_clock").alias("dw_createts"),
     )
 
 

@@ -30,7 +30,7 @@ def build_session(master: str | None = None, app_name: str = "skyfold", **extra:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, "spark.ui.enabled": "false", **extra}.items():
+    for key, value in {**SESSION_SETTINGS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **extra}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in SESSION_SETTINGS.items():

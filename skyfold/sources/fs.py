@@ -39,3 +39,14 @@ def touch(spark: SparkSession, path: str) -> None:
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when a finished Spark write left a ``_SUCCESS`` marker under ``path``."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder into place (atomic on HDFS and local disks); fails if ``dst`` exists."""
+    fs, src_path = _fs_and_path(spark, src)
+    _, dst_path = _fs_and_path(spark, dst)
+    if fs.exists(dst_path):
+        raise FileExistsError(dst)
+    fs.mkdirs(dst_path.getParent())
+    if not fs.rename(src_path, dst_path):
+        raise OSError(f"could not move {src} to {dst}")

@@ -162,3 +162,22 @@ FLAT_SCHEMA = T.StructType(
 )
 
 HISTORY_SCHEMA = T.StructType([T.StructField(c, _history_type(c)) for c in HISTORY_COLUMNS])
+
+# RAW rows as the loader writes them: with each document's position in its file.
+RAW_LOADED_SCHEMA = T.StructType(
+    [
+        T.StructField("filename", T.StringType()),
+        T.StructField("doc_index", T.IntegerType()),
+        T.StructField("src_json", T.StringType()),
+        T.StructField("created_ts", T.TimestampType()),
+    ]
+)
+
+# Files rejected by a load, with the reason.
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("filename", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
