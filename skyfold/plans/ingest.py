@@ -137,3 +137,24 @@ def fetch_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return fetch.outcomes(responses).join(names, "response_id")
 
+
+
+# ---- SQL statements of the same results ------------------------------------------------------
+# Each states what a job above returns, as SQL over the tables registered as views under
+# their names; the tests run them in DuckDB and compare.
+
+LIST_LANDING_SQL = """
+SELECT path, arg_max(size_bytes, (modified_ts, file_id)) AS length, max(modified_ts) AS modified
+FROM landed_files GROUP BY path
+"""
+
+OVERWRITTEN_FILES_SQL = """
+SELECT path, count(*) AS writes, count(DISTINCT content) AS distinct_contents,
+  min(modified_ts) AS first_modified, max(modified_ts) AS last_modified,
+  sum(size_bytes) - arg_max(size_bytes, (modified_ts, file_id)) AS lost_bytes
+FROM landed_files GROUP BY path HAVING count(*) > 1
+"""
+
+PLAN_REQUESTS_SQL = """
+SELECT place_id, q, '1' AS days, '2026-03-02' AS dt FROM places WHERE active
+"""

@@ -215,3 +215,168 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.constraint_counts(_history(spark, data_dir), _raw(spark, data_dir))
+
+
+# ---- SQL statements of the same results ------------------------------------------------------
+# Each states what a job above returns, as SQL over the feed's tables registered as views
+# under their names; the tests run them in DuckDB and compare. The column lists come from
+# the spec.
+
+_KEPT = " AND ".join(f"{c} IS NOT NULL" for c in spec.REQUIRED_COLUMNS)
+_UTC_DAY = "CAST(dw_createts AT TIME ZONE 'UTC' AS DATE)"
+_TIME_OK = (
+    "(regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2} \\d{1,2}:\\d{2}')"
+    " AND try_cast(substr(time, 1, 10) AS DATE) IS NOT NULL"
+    " AND CAST(split_part(substr(time, 12), ':', 1) AS INT) <= 23"
+    " AND CAST(split_part(substr(time, 12), ':', 2) AS INT) <= 59)"
+)
+_TIME_UTC = (
+    "make_timestamptz(CAST(substr(time, 1, 4) AS INT), CAST(substr(time, 6, 2) AS INT), "
+    "CAST(substr(time, 9, 2) AS INT), CAST(split_part(substr(time, 12), ':', 1) AS INT), "
+    "CAST(split_part(substr(time, 12), ':', 2) AS INT), 0, 'UTC')"
+)
+_ANY_BAD = " OR ".join(
+    [f"({c} IS NOT NULL AND try_cast({c} AS DECIMAL(12,2)) IS NULL)" for c in spec.NUMERIC_COLUMNS]
+    + [f"NOT coalesce({_TIME_OK}, false)"]
+)
+_TYPED = ",\n  ".join(
+    ["country", "region", f"CAST(substr(time, 1, 10) AS DATE) AS forecast_date", f"{_TIME_UTC} AS time"]
+    + [f"try_cast({c} AS DECIMAL(12,2)) AS {c}" if c in spec.NUMERIC_COLUMNS else c for c in spec.HISTORY_ATTRIBUTES]
+)
+
+CURRENT_FORECAST_SQL = """
+SELECT * FROM forecast_history
+WHERE dw_last_effective_dt = DATE '9999-12-31' AND coalesce(dw_current_version_ind, false)
+"""
+
+REQUIRE_NOT_NULL_SQL = f"SELECT * FROM flat_forecasts WHERE {_KEPT}"
+
+DISTINCT_KEYS_SQL = f"SELECT DISTINCT country, region FROM flat_forecasts WHERE {_KEPT}"
+
+DROPPED_ROWS_REPORT_SQL = f"""
+SELECT {_UTC_DAY} AS load_date, filename, count(*) AS dropped,
+  count(*) FILTER (WHERE country IS NULL) AS missing_country,
+  count(*) FILTER (WHERE region IS NULL) AS missing_region,
+  count(*) FILTER (WHERE local_time IS NULL) AS missing_local_time,
+  count(*) FILTER (WHERE time IS NULL) AS missing_time
+FROM flat_forecasts WHERE NOT ({_KEPT})
+GROUP BY ALL
+"""
+
+KEY_VIOLATIONS_SQL = """
+SELECT country, region, forecast_date, dw_first_effective_dt, dw_last_effective_dt, count(*) AS n
+FROM forecast_history GROUP BY ALL HAVING count(*) > 1
+"""
+
+VERSION_TIMELINE_SQL = """
+SELECT country, region, dw_create_ts, dw_source_create_nm, dw_first_effective_dt, dw_last_effective_dt,
+  count(*) AS hours, min(time) AS first_hour, max(time) AS last_hour,
+  coalesce(bool_or(coalesce(dw_current_version_ind, false)), false) AS current
+FROM forecast_history GROUP BY ALL
+"""
+
+HISTORY_AS_OF_SQL = """
+SELECT * FROM forecast_history
+WHERE dw_first_effective_dt <= DATE '2025-12-20' AND DATE '2025-12-20' < dw_last_effective_dt
+"""
+
+CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'forecast_history' AS table_name, 'not_null:{c}' AS rule, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM forecast_history"
+        for c in spec.HISTORY_NOT_NULL
+    ]
+    + [
+        "SELECT 'raw_forecasts', 'max_length:filename', count(*) FILTER (WHERE length(filename) > 2000) FROM raw_forecasts"
+    ]
+)
+
+CAST_DECIMAL_SQL = f"""
+WITH long AS (
+  UNPIVOT (SELECT {", ".join(spec.NUMERIC_COLUMNS)} FROM flat_forecasts)
+  ON {", ".join(spec.NUMERIC_COLUMNS)} INTO NAME column_name VALUE text
+)
+SELECT column_name, text, try_cast(text AS DECIMAL(12,2)) AS value,
+  try_cast(text AS DECIMAL(12,2)) IS NOT NULL AS castable, count(*) AS n
+FROM long GROUP BY column_name, text
+"""
+
+UNCASTABLE_VALUES_SQL = f"""
+WITH kept AS (SELECT *, {_UTC_DAY} AS load_date FROM flat_forecasts WHERE {_KEPT}),
+long AS (
+  UNPIVOT (SELECT load_date, filename, {", ".join(spec.NUMERIC_COLUMNS)}, time FROM kept)
+  ON {", ".join(spec.NUMERIC_COLUMNS)}, time INTO NAME column_name VALUE text
+)
+SELECT load_date, filename, column_name, text, count(*) AS n FROM long
+WHERE CASE WHEN column_name = 'time'
+  THEN NOT coalesce((regexp_full_match(text, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{1,2}}:\\d{{2}}')
+    AND try_cast(substr(text, 1, 10) AS DATE) IS NOT NULL
+    AND CAST(split_part(substr(text, 12), ':', 1) AS INT) <= 23
+    AND CAST(split_part(substr(text, 12), ':', 2) AS INT) <= 59), false)
+  ELSE try_cast(text AS DECIMAL(12,2)) IS NULL END
+GROUP BY ALL
+"""
+
+CONFORM_FORECAST_SQL = f"""
+WITH kept AS (SELECT *, {_UTC_DAY} AS load_date FROM flat_forecasts WHERE {_KEPT}),
+bad AS (SELECT DISTINCT load_date FROM kept WHERE {_ANY_BAD})
+SELECT
+  {_TYPED},
+  make_timestamptz(year(load_date), month(load_date), day(load_date), 9, 20, 0, 'UTC') AS dw_create_ts,
+  CAST(NULL AS TIMESTAMPTZ) AS dw_last_update_ts,
+  load_date AS dw_first_effective_dt,
+  DATE '9999-12-31' AS dw_last_effective_dt,
+  filename AS dw_source_create_nm,
+  false AS dw_logical_delete_ind,
+  true AS dw_current_version_ind
+FROM kept WHERE load_date NOT IN (SELECT load_date FROM bad)
+"""
+
+SORT_FORECASTS_SQL = f"""
+WITH rows AS (
+  SELECT country, region, CAST(substr(time, 1, 10) AS DATE) AS forecast_date, {_TIME_UTC} AS time, filename
+  FROM flat_forecasts WHERE {_KEPT} AND coalesce({_TIME_OK}, false)
+)
+SELECT *, rank() OVER (ORDER BY country COLLATE "binary", region COLLATE "binary", forecast_date, time DESC) AS pos
+FROM rows
+"""
+
+LATE_ARRIVAL_REGRESSIONS_SQL = f"""
+WITH loads AS (
+  SELECT country, region, {_UTC_DAY} AS load_date, max(CAST(substr(time, 1, 10) AS DATE)) AS latest_forecast_date
+  FROM flat_forecasts WHERE {_KEPT} AND coalesce({_TIME_OK}, false) GROUP BY ALL
+), chained AS (
+  SELECT *, lag(load_date) OVER w AS previous_load_date, lag(latest_forecast_date) OVER w AS previous_forecast_date
+  FROM loads WINDOW w AS (PARTITION BY country, region ORDER BY load_date)
+)
+SELECT * FROM chained WHERE latest_forecast_date < previous_forecast_date
+"""
+
+MATCH_INCOMING_KEYS_SQL = f"""
+WITH incoming AS (SELECT DISTINCT country, region FROM flat_forecasts WHERE {_KEPT})
+SELECT h.country, h.region, h.forecast_date, h.time, h.dw_source_create_nm, h.dw_create_ts,
+  EXISTS (SELECT 1 FROM incoming i WHERE i.country = h.country AND i.region = h.region) AS matched
+FROM forecast_history h
+WHERE h.dw_last_effective_dt = DATE '9999-12-31' AND coalesce(h.dw_current_version_ind, false)
+"""
+
+SCD2_EXPIRE_SQL = f"""
+WITH incoming AS (SELECT DISTINCT country, region FROM flat_forecasts WHERE {_KEPT}),
+marked AS (
+  SELECT h.*, h.dw_last_effective_dt = DATE '9999-12-31' AND coalesce(h.dw_current_version_ind, false)
+    AND EXISTS (SELECT 1 FROM incoming i WHERE i.country = h.country AND i.region = h.region) AS hit
+  FROM forecast_history h
+)
+SELECT * EXCLUDE (hit, dw_last_update_ts, dw_last_effective_dt, dw_current_version_ind, dw_logical_delete_ind),
+  CASE WHEN hit THEN TIMESTAMPTZ '2026-03-01 09:20:00+00' ELSE dw_last_update_ts END AS dw_last_update_ts,
+  CASE WHEN hit THEN DATE '2026-03-01' ELSE dw_last_effective_dt END AS dw_last_effective_dt,
+  CASE WHEN hit THEN false ELSE dw_current_version_ind END AS dw_current_version_ind,
+  CASE WHEN hit THEN true ELSE dw_logical_delete_ind END AS dw_logical_delete_ind
+FROM marked
+"""
+
+UNION_RETRY_SQL = f"""
+SELECT * FROM flat_forecasts
+WHERE {_UTC_DAY} = (SELECT min({_UTC_DAY}) FROM flat_forecasts)
+UNION ALL SELECT * FROM flat_rerun
+"""
