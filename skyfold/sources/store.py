@@ -185,6 +185,14 @@ class HistoryTable:
             return self._read([f"{self.root}/{commits[-1].folder}/_queue"], spec.FLAT_SCHEMA)
         return self.spark.createDataFrame([], spec.FLAT_SCHEMA)
 
+    def park(self, work: DataFrame, source: str | None = None) -> None:
+        """Commit a failed run's whole work set as the retry queue; HISTORY is unchanged."""
+        if source is not None and source in self.log.done_sources():
+            return
+        pending, staging = self.log.begin(source)
+        conform_to(work, spec.FLAT_SCHEMA).write.mode("errorifexists").parquet(f"{staging}/_queue")
+        self.log.commit(pending, staging, "p")
+
     def apply(self, work: DataFrame, source: str | None = None) -> scd2.ReplayResult | None:
         """Apply tagged FLAT batches (see :func:`skyfold.operators.scd2.replay`) as one commit.
 

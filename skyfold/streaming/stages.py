@@ -173,8 +173,13 @@ class FlatToHistory:
         new_rows = materialize(new_rows.select(*spec.FLAT_COLUMNS))
         work = self.batcher(new_rows, self.history.queue())
         self.dropped += new_rows.where(~scd2.conform.kept(new_rows)).count()
-        result = self.history.apply(work, source=source)
         self.batches += 1
+        try:
+            result = self.history.apply(work, source=source)
+        except Exception as err:
+            self.history.park(work, source=source)
+            self.errors.append(f"batch {source}: {type(err).__name__}: {err}")
+            return
         if result is not None and result.failed_seq is not None:
             self.errors.append(_describe_failure(work, result.failed_seq))
 
@@ -193,7 +198,7 @@ def _describe_failure(work: DataFrame, failed_seq) -> str:
     from skyfold.operators import conform
 
     batch = work.where(F.col(scd2.SEQ) == F.lit(failed_seq))
-    bad = conform.uncastable_values(batch.withColumn("dw_createts", F.col("dw_createts"))).limit(1).collect()
+    bad = conform.uncastable_values(batch).limit(1).collect()
     if not bad:
         return f"batch {failed_seq} failed"
     r = bad[0]
