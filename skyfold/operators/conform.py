@@ -237,3 +237,21 @@ def late_arrivals(flat: DataFrame) -> DataFrame:
         .where(F.col("latest_forecast_date") < F.col("previous_forecast_date"))
         .select("country", "region", LOAD_DATE, "latest_forecast_date", "previous_load_date", "previous_forecast_date")
     )
+
+
+def load_summary(flat: DataFrame) -> DataFrame:
+    """Per daily batch (UTC load date): rows, kept and dropped rows, files, locations, and
+    whether the batch fails on an uncastable kept value. One row per day, computed in one
+    aggregation with map-side combine."""
+    rows = with_load_date(flat).withColumn("_kept", kept(flat))
+    bad = F.col("_kept") & uncastable_flag(flat)
+    loc = F.when(F.col("_kept"), F.struct("country", "region"))
+    return rows.groupBy(LOAD_DATE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_kept").alias("kept_rows"),
+        F.count_if(~F.col("_kept")).alias("dropped_rows"),
+        F.count_distinct("filename").alias("files"),
+        F.count_distinct(loc).alias("locations"),
+        F.count_if(bad).alias("uncastable_rows"),
+        F.coalesce(F.bool_or(bad), F.lit(False)).alias("fails"),
+    )

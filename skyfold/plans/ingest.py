@@ -59,6 +59,11 @@ def skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_verdicts(_files(spark, data_dir))
 
 
+def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live landed files that a load rejects as a whole, with the reason (the ingest's side output)."""
+    return landing.rejected_files(landing.decoded_files(_files(spark, data_dir)))
+
+
 class IngestRun:
     """A batch ingest of landed files into a RAW table, with the rejected files as a side table.
 

@@ -125,6 +125,11 @@ def conform_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_daily(_flat(spark, data_dir), DAILY_BATCH_TIME)
 
 
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of each daily FLAT batch: sizes, drops, locations and whether it would fail."""
+    return conform.load_summary(_flat(spark, data_dir))
+
+
 def late_arrival_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.late_arrivals(_flat(spark, data_dir))
 
@@ -380,3 +385,13 @@ SELECT * FROM flat_forecasts
 WHERE {_UTC_DAY} = (SELECT min({_UTC_DAY}) FROM flat_forecasts)
 UNION ALL SELECT * FROM flat_rerun
 """
+
+LOAD_SUMMARY_SQL = f"""
+WITH r AS (SELECT *, {_UTC_DAY} AS load_date, coalesce({_KEPT}, false) AS k FROM flat_forecasts)
+SELECT load_date, count(*) AS rows, count(*) FILTER (WHERE k) AS kept_rows,
+  count(*) FILTER (WHERE NOT k) AS dropped_rows, count(DISTINCT filename) AS files,
+  count(DISTINCT CASE WHEN k THEN (country, region) END) AS locations,
+  count(*) FILTER (WHERE k AND ({_ANY_BAD})) AS uncastable_rows,
+  coalesce(bool_or(k AND ({_ANY_BAD})), false) AS fails
+FROM r GROUP BY load_date
+"""

@@ -25,6 +25,7 @@ CASES = {
     "list_landing": (ingest.list_landing, ingest.LIST_LANDING_SQL),
     "overwritten_files": (ingest.overwritten_files, ingest.OVERWRITTEN_FILES_SQL),
     "plan_requests": (ingest.plan_requests, ingest.PLAN_REQUESTS_SQL),
+    "load_summary": (layers.load_summary, layers.LOAD_SUMMARY_SQL),
 }
 
 
@@ -34,7 +35,9 @@ def test_matches_sql(spark, data_dir, name):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations"])
+@pytest.mark.parametrize(
+    "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal"]
+)
 def test_matches_sql_on_odd_rows(spark, name):
     from conftest import data_root
 
