@@ -73,22 +73,48 @@ def flatten_forecast(raw: DataFrame, clock: Column) -> DataFrame:
     ``clock`` stamps ``dw_createts``; it may be a constant or an expression over the RAW
     row. Documents without a ``location`` member give no rows; absent days or hours give
     one row with NULLs in their place.
+
+    Each document is parsed once, and its fields are read once per document (location),
+    per day (astro) and per hour element into small structs before the two explodes, so
+    the parsed document is never copied into the exploded rows. Both explodes are outer
+    ones: a plain explode makes Spark infer a non-empty-array filter and push it, with
+    the parse and the field reads inlined, down to the scan. Documents without a location
+    are dropped through a marker inside the exploded day struct instead, a condition that
+    cannot move below the explode.
     """
-    docs = (
-        raw.select("filename", _doc(raw).alias("_doc"), clock.cast("timestamp").alias("_clock"))
-        .where(has_location(F.col("_doc")))
-        .select("filename", "_doc", "_clock", _days(F.col("_doc")).alias("_days"))
-        .select(
-            "filename", "_doc", "_clock", F.explode_outer("_days").alias("_day"), _all_hours(F.col("_days")).alias("_hours")
+    doc = F.col("_doc")
+    parsed = raw.select("filename", _doc(raw).alias("_doc"), clock.cast("timestamp").alias("_clock"))
+    fields = parsed.select(
+        "filename",
+        "_clock",
+        *location_columns(doc),
+        has_location(doc).alias("_located"),
+        _days(doc).alias("_days"),
+    )
+    keep = F.lit(True).alias("_keep")
+    no_day = F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in spec.ASTRO_FIELDS], keep))
+    astros = F.when(
+        F.size("_days") > 0, F.transform("_days", lambda d: F.struct(*astro_columns(d), keep))
+    ).otherwise(no_day)
+    hours = F.transform(_all_hours(F.col("_days")), lambda h: F.struct(*hour_columns(h)))
+    pairs = (
+        fields.select(
+            "filename",
+            "_clock",
+            *spec.LOCATION_COLUMNS,
+            F.when(F.col("_located"), astros).alias("_astros"),
+            hours.alias("_hours"),
         )
-        .select("filename", "_doc", "_clock", "_day", F.explode_outer("_hours").alias("_hour"))
+        .select("filename", "_clock", *spec.LOCATION_COLUMNS, F.explode_outer("_astros").alias("_a"), "_hours")
+        .where(F.col("_a._keep"))
+        .select("filename", "_clock", *spec.LOCATION_COLUMNS, "_a", F.explode_outer("_hours").alias("_h"))
     )
-    return docs.select(
+    return pairs.select(
         "filename",
         F.lit(spec.SOURCE_LABEL).alias("source"),
-        *location_columns(F.col("_doc")),
-        *astro_columns(F.col("_day")),
-        *hour_columns(F.col("_hour")),
+        *spec.LOCATION_COLUMNS,
+        *[F.col(f"_a.{f}").alias(f) for f in spec.ASTRO_FIELDS],
+        *[F.col(f"_h.{f}").alias(f) for f in spec.HOUR_FIELDS],
         F.col("_clock").alias("dw_createts"),
     )
 
@@ -97,8 +123,8 @@ def flatten_object(raw: DataFrame) -> DataFrame:
     """One row per top-level member of each object document, except the member ``current``."""
     return (
         with_document_id(raw)
-        .select("filename", "doc_id", F.explode(J.object_members(_doc(raw))).alias("member", "_value"))
-        .where(F.col("member") != F.lit("current"))
+        .select("filename", "doc_id", F.explode_outer(J.object_members(_doc(raw))).alias("member", "_value"))
+        .where(F.col("member").isNotNull() & (F.col("member") != F.lit("current")))
         .select("filename", "doc_id", "member", J.compact(F.col("_value")).alias("value"))
     )
 
@@ -109,8 +135,10 @@ def flatten_array(raw: DataFrame) -> DataFrame:
     Both levels come out of a single generator over each document, so the input is read
     once.
     """
-    days = with_document_id(raw).select(
-        "filename", "doc_id", F.posexplode(_days(_doc(raw))).alias("day_index", "_day")
+    days = (
+        with_document_id(raw)
+        .select("filename", "doc_id", F.posexplode_outer(_days(_doc(raw))).alias("day_index", "_day"))
+        .where(F.col("day_index").isNotNull())
     )
 
     def hour_entry(h: Column, i: Column) -> Column:
@@ -124,7 +152,7 @@ def flatten_array(raw: DataFrame) -> DataFrame:
     hours = F.coalesce(_hours_of_day(F.col("_day")), F.array().cast("array<variant>"))
     entries = F.concat(F.array(day_entry), F.transform(hours, hour_entry))
     return days.select(
-        "filename", "doc_id", F.col("day_index").cast("int").alias("day_index"), F.inline(entries)
+        "filename", "doc_id", F.col("day_index").cast("int").alias("day_index"), F.inline_outer(entries)
     ).select("filename", "doc_id", "level", "day_index", "hour_index", "value")
 
 
@@ -136,8 +164,12 @@ def _located(ided: DataFrame) -> DataFrame:
 
 
 def _day_rows(ided: DataFrame) -> DataFrame:
-    return ided.select("doc_id", F.posexplode(_days(_doc(ided))).alias("day_index", "_day")).withColumn(
-        "day_index", F.col("day_index").cast("int")
+    """One row per forecast day. Outer explodes filtered on the generated position are used
+    throughout: a plain explode makes Spark infer a filter that re-parses the document."""
+    return (
+        ided.select("doc_id", F.posexplode_outer(_days(_doc(ided))).alias("day_index", "_day"))
+        .where(F.col("day_index").isNotNull())
+        .withColumn("day_index", F.col("day_index").cast("int"))
     )
 
 
@@ -148,7 +180,8 @@ def _astro_rows(ided: DataFrame) -> DataFrame:
 def _hourly_rows(ided: DataFrame) -> DataFrame:
     return (
         _day_rows(ided)
-        .select("doc_id", "day_index", F.posexplode(_hours_of_day(F.col("_day"))).alias("hour_index", "_hour"))
+        .select("doc_id", "day_index", F.posexplode_outer(_hours_of_day(F.col("_day"))).alias("hour_index", "_hour"))
+        .where(F.col("hour_index").isNotNull())
         .select("doc_id", "day_index", F.col("hour_index").cast("int").alias("hour_index"), *hour_columns(F.col("_hour")))
     )
 
@@ -174,7 +207,7 @@ def union_tagged(raw: DataFrame) -> DataFrame:
         F.struct(F.lit("astro").alias("tag"), J.compact(J.member(F.col("_day"), "$.astro")).alias("data")),
         F.struct(F.lit("hourly").alias("tag"), J.compact(J.member(F.col("_day"), "$.hour")).alias("data")),
     )
-    return _day_rows(with_document_id(raw)).select("doc_id", "day_index", F.inline(tagged)).select(
+    return _day_rows(with_document_id(raw)).select("doc_id", "day_index", F.inline_outer(tagged)).select(
         "doc_id", "day_index", "tag", "data"
     )
 
