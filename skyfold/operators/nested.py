@@ -74,9 +74,10 @@ def flatten_forecast(raw: DataFrame, clock: Column) -> DataFrame:
     row. Documents without a ``location`` member give no rows; absent days or hours give
     one row with NULLs in their place.
 
-    Each document is parsed once, and its fields are read once per document (location),
-    per day (astro) and per hour element into small structs before the two explodes, so
-    the parsed document is never copied into the exploded rows. Both explodes are outer
+    Each document is parsed once; location fields are read once per document and astro
+    fields once per day (into small structs) before the explodes, and hour fields from
+    each exploded hour element, so the parsed document is never copied into the exploded
+    rows. Both explodes are outer
     ones: a plain explode makes Spark infer a non-empty-array filter and push it, with
     the parse and the field reads inlined, down to the scan. Documents without a location
     are dropped through a marker inside the exploded day struct instead, a condition that
@@ -96,14 +97,13 @@ def flatten_forecast(raw: DataFrame, clock: Column) -> DataFrame:
     astros = F.when(
         F.size("_days") > 0, F.transform("_days", lambda d: F.struct(*astro_columns(d), keep))
     ).otherwise(no_day)
-    hours = F.transform(_all_hours(F.col("_days")), lambda h: F.struct(*hour_columns(h)))
     pairs = (
         fields.select(
             "filename",
             "_clock",
             *spec.LOCATION_COLUMNS,
             F.when(F.col("_located"), astros).alias("_astros"),
-            hours.alias("_hours"),
+            _all_hours(F.col("_days")).alias("_hours"),
         )
         .select("filename", "_clock", *spec.LOCATION_COLUMNS, F.explode_outer("_astros").alias("_a"), "_hours")
         .where(F.col("_a._keep"))
@@ -114,7 +114,7 @@ def flatten_forecast(raw: DataFrame, clock: Column) -> DataFrame:
         F.lit(spec.SOURCE_LABEL).alias("source"),
         *spec.LOCATION_COLUMNS,
         *[F.col(f"_a.{f}").alias(f) for f in spec.ASTRO_FIELDS],
-        *[F.col(f"_h.{f}").alias(f) for f in spec.HOUR_FIELDS],
+        *hour_columns(F.col("_h")),
         F.col("_clock").alias("dw_createts"),
     )
 

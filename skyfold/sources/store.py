@@ -162,6 +162,7 @@ class HistoryTable:
         self.log = CommitLog(spark, self.root)
 
     def _read(self, paths: list[str], schema) -> DataFrame:
+        paths = [p for p in paths if fs.exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -203,18 +204,20 @@ class HistoryTable:
         pending, staging = self.log.begin(source)
         result = scd2.replay(self.current(), work, self.zone)
         flags = ""
-        if result.failed_seq is not None:
-            result.parked.write.mode("errorifexists").parquet(f"{staging}/_queue")
-            flags += "p"
         changed_any = result.failed_seq is None or work.where(F.col(scd2.SEQ) < F.lit(result.failed_seq)).limit(1).count() > 0
         if changed_any:
             new_rows = result.closed.unionByName(result.current)
             scd2.assert_history_constraints(new_rows)
-            result.expired.unionByName(result.closed).write.mode("errorifexists").parquet(f"{staging}/state=expired")
-            result.unchanged_current.unionByName(result.current).write.mode("errorifexists").parquet(
-                f"{staging}/state=current"
+            # Both parts in one write, so the replay's joins run once.
+            parts = (
+                result.expired.unionByName(result.closed).withColumn("state", F.lit("expired"))
+                .unionByName(result.unchanged_current.unionByName(result.current).withColumn("state", F.lit("current")))
             )
+            parts.write.mode("errorifexists").partitionBy("state").parquet(staging)
             flags += "a"
+        if result.failed_seq is not None:
+            result.parked.write.mode("errorifexists").parquet(f"{staging}/_queue")
+            flags += "p"
         self.log.commit(pending, staging, flags)
         return result
 
