@@ -251,8 +251,8 @@ def document_profile(raw: DataFrame) -> DataFrame:
     for member in ("country", "region", "localtime"):
         loc_ok = loc_ok & J.member_text(doc, f"$.location.{member}").isNotNull()
     timed = F.size(F.filter(F.coalesce(hours, F.array().cast("array<variant>")), lambda h: J.member_text(h, "$.time").isNotNull()))
-    n_days = F.coalesce(F.size(days), F.lit(0))
-    n_hours = F.coalesce(F.size(hours), F.lit(0))
+    n_days = F.when(days.isNull(), F.lit(0)).otherwise(F.size(days))
+    n_hours = F.when(hours.isNull(), F.lit(0)).otherwise(F.size(hours))
     located = has_location(doc)
     flat_rows = F.when(located, F.greatest(n_days, F.lit(1)) * F.greatest(n_hours, F.lit(1))).otherwise(0)
     kept_rows = F.when(located & loc_ok, F.greatest(n_days, F.lit(1)) * timed).otherwise(0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyfold import spec
 from skyfold.functions.joins import materialize
+from skyfold.operators import scd2
 from skyfold.plans.layers import DEFAULT_RUN_CLOCK
 from skyfold.session import fresh_work_dir
 from skyfold.sources import fetch, landing
@@ -83,8 +84,10 @@ class IngestRun:
         decoded = materialize(landing.decoded_files(pending))
         if decoded.limit(1).count() == 0:
             return False
+        rows = landing.documents_of(decoded, F.lit(clock))
+        scd2.assert_raw_constraints(rows)
         self.rejected.append(landing.rejected_files(decoded), source=run_id)
-        self.raw.append(landing.documents_of(decoded, F.lit(clock)), source=run_id)
+        self.raw.append(rows, source=run_id)
         return True
 
 

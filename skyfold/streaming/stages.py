@@ -104,8 +104,10 @@ def ingest_files_stream(
                 landing.documents.decode(F.col("content"), landing.is_gzip(F.col("path"))).alias("_d"),
             )
         )
+        rows = landing.documents_of(decoded, F.lit(ts))
+        scd2.assert_raw_constraints(rows)
         rejected.append(landing.rejected_files(decoded), source=source)
-        raw.append(landing.documents_of(decoded, F.lit(ts)), source=source)
+        raw.append(rows, source=source)
 
     run_available(stream, handle, checkpoint)
 
