@@ -61,3 +61,29 @@ def test_single_json_value(spark, body, valid):
     row = spark.range(1).select(J.is_single_value(F.lit(body)).alias("v"), J.normalize(F.lit(body)).alias("n")).first()
     assert row["v"] is valid
     assert (row["n"] is not None) is valid
+
+
+def test_time_casts_match_zoneinfo(spark):
+    """Every distinct hour text of the odd tables, read with the standard library."""
+    import re
+    from zoneinfo import ZoneInfo
+
+    from conftest import data_root
+    from skyfold.plans import layers
+
+    la, utc = ZoneInfo("America/Los_Angeles"), dt.timezone.utc
+    got = {r["time_text"]: r for r in layers.cast_forecast_time(spark, str(data_root() / "odd")).collect()}
+    assert got
+    for text, row in got.items():
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2})", text)
+        try:
+            wall = dt.datetime(*(int(g) for g in m.groups())) if m else None
+        except ValueError:
+            wall = None
+        assert row["valid"] is (wall is not None), text
+        if wall is None:
+            assert row["time_utc"] is None and row["time_la"] is None and row["forecast_date"] is None
+            continue
+        assert row["forecast_date"] == wall.date()
+        assert row["time_utc"] == wall
+        assert row["time_la"] == wall.replace(tzinfo=la).astimezone(utc).replace(tzinfo=None), text
