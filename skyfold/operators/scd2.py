@@ -210,6 +210,44 @@ def version_timeline(history: DataFrame) -> DataFrame:
     )
 
 
+def version_changes(history: DataFrame) -> DataFrame:
+    """Per location and load: how many forecast hours changed against the location's previous load.
+
+    A load is a location's rows sharing ``dw_create_ts``. Loads are ordered per location
+    (a window over the small table of loads, not over rows), and each is compared hour by
+    hour with the one before it. Each load's hours are first reduced to the sorted set of
+    their rows' value hashes (so repeated rows never pair up); the two sides then meet in
+    one full join on location, load and hour. The first load of a location gives no row.
+    """
+    values = F.xxhash64(*[F.col(c) for c in spec.HISTORY_ATTRIBUTES], F.col("forecast_date"))
+    loc = ["country", "region"]
+    hours = (
+        history.where(F.col("dw_create_ts").isNotNull())
+        .select(*loc, "dw_create_ts", "time", values.alias("_h"))
+        .groupBy(*loc, "dw_create_ts", "time")
+        .agg(F.sort_array(F.collect_set("_h")).alias("_set"))
+    )
+    loads = history.where(F.col("dw_create_ts").isNotNull()).select(*loc, "dw_create_ts").distinct()
+    order = Window.partitionBy(*loc).orderBy("dw_create_ts")
+    links = loads.select(*loc, F.col("dw_create_ts").alias("_load"), F.lag("dw_create_ts").over(order).alias("_prev")).where(
+        F.col("_prev").isNotNull()
+    )
+    new = hours.join(links.withColumnRenamed("_load", "dw_create_ts"), loc + ["dw_create_ts"]).select(
+        *loc, F.col("dw_create_ts").alias("_load"), "time", F.col("_set").alias("_new")
+    )
+    old = hours.join(links.withColumnRenamed("_prev", "dw_create_ts"), loc + ["dw_create_ts"]).select(
+        *loc, "_load", "time", F.col("_set").alias("_old")
+    )
+    pairs = new.join(old, loc + ["_load", "time"], "full_outer")
+    both = F.col("_new").isNotNull() & F.col("_old").isNotNull()
+    return pairs.groupBy(*loc, F.col("_load").alias("dw_create_ts")).agg(
+        F.count_if(F.col("_new").isNotNull()).alias("hours"),
+        F.count_if(both & (F.col("_new") != F.col("_old"))).alias("hours_changed"),
+        F.count_if(F.col("_old").isNull()).alias("hours_added"),
+        F.count_if(F.col("_new").isNull()).alias("hours_removed"),
+    )
+
+
 def as_of(history: DataFrame, day) -> DataFrame:
     """Rows active on ``day``: first effective date <= day < last effective date."""
     d = F.lit(day).cast("date")

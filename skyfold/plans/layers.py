@@ -210,6 +210,11 @@ def version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.version_timeline(_history(spark, data_dir))
 
 
+def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and load that replaced a version: hours compared, changed, added, removed."""
+    return scd2.version_changes(_history(spark, data_dir))
+
+
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.integrity_violations(_history(spark, data_dir))
 
