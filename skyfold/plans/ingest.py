@@ -117,6 +117,11 @@ def fetch_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.outcomes(_responses(spark, data_dir))
 
 
+def fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place and forecast date: attempts, successes, and places never fetched."""
+    return fetch.coverage(read_table(spark, data_dir, "places"), _responses(spark, data_dir))
+
+
 def json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.json_normalize(_responses(spark, data_dir))
 
@@ -166,3 +171,15 @@ FROM landed_files GROUP BY path HAVING count(*) > 1
 PLAN_REQUESTS_SQL = """
 SELECT place_id, q, '1' AS days, '2026-03-02' AS dt FROM places WHERE active
 """
+
+FETCH_COVERAGE_SQL = """
+WITH per_day AS (
+  SELECT place_id, dt, count(*) AS attempts,
+    count(*) FILTER (WHERE status_code BETWEEN 200 AND 299 AND json_valid(body)) AS successes
+  FROM api_responses GROUP BY place_id, dt
+)
+SELECT d.place_id, d.dt, d.attempts, d.successes, p.active, d.successes > 0 AS covered
+FROM per_day d LEFT JOIN places p USING (place_id)
+UNION ALL
+SELECT place_id, NULL, 0, 0, active, false FROM places WHERE place_id NOT IN (SELECT place_id FROM per_day)
+"""

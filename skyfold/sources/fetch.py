@@ -140,3 +140,24 @@ def json_normalize(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("body").isNotNull()).select(
         "response_id", J.is_single_value(F.col("body")).alias("valid"), J.normalize(F.col("body")).alias("normalized")
     )
+
+
+def coverage(places: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per place and requested forecast date: fetch attempts and successes.
+
+    Places that were never fetched get one row with a NULL date and no attempts, so a
+    place the feed silently misses shows up. Responses are counted per place and date
+    with map-side combine before they meet the places table.
+    """
+    ok = succeeded(F.col("status_code"), F.col("body"))
+    per_day = responses.groupBy("place_id", "dt").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(ok).alias("successes")
+    )
+    fetched = per_day.join(places.select("place_id", "active"), "place_id", "left")
+    never = places.join(per_day.select("place_id").distinct(), "place_id", "left_anti").select(
+        "place_id", F.lit(None).cast("string").alias("dt"), F.lit(0).cast("long").alias("attempts"),
+        F.lit(0).cast("long").alias("successes"), "active",
+    )
+    return fetched.select("place_id", "dt", "attempts", "successes", "active").unionByName(never).withColumn(
+        "covered", F.col("successes") > 0
+    )

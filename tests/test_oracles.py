@@ -26,6 +26,7 @@ CASES = {
     "overwritten_files": (ingest.overwritten_files, ingest.OVERWRITTEN_FILES_SQL),
     "plan_requests": (ingest.plan_requests, ingest.PLAN_REQUESTS_SQL),
     "load_summary": (layers.load_summary, layers.LOAD_SUMMARY_SQL),
+    "fetch_coverage": (ingest.fetch_coverage, ingest.FETCH_COVERAGE_SQL),
 }
 
 
@@ -36,7 +37,7 @@ def test_matches_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal"]
+    "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal", "fetch_coverage"]
 )
 def test_matches_sql_on_odd_rows(spark, name):
     from conftest import data_root
