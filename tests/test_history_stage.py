@@ -10,6 +10,7 @@ from skyfold.sources.store import AppendTable, HistoryTable
 from skyfold.streaming import stages
 
 
+# FLAT rows made up for the test: two hours per document, locations A and B.
 def flat_rows(location: str, forecast_day: str, load_day: str, name: str, temp="1.5", local_time="2024-01-01 9:00"):
     rows = []
     for h in range(2):

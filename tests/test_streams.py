@@ -41,6 +41,7 @@ def test_ingest_stream_loads_each_path_once(spark, tmp_path):
     raw = AppendTable(spark, str(tmp_path / "raw"), spec.RAW_LOADED_SCHEMA)
     rejected = AppendTable(spark, str(tmp_path / "rejected"), spec.REJECTED_SCHEMA)
     checkpoint = str(tmp_path / "checkpoint")
+    # Made-up landed files, one of them cut off on purpose.
     doc = json.dumps({"location": {"country": "X"}})
     _write(landing_root, "2026/01/01/a.json", (doc + "\n" + doc).encode())
     _write(landing_root, "2026/01/01/b.json.gz", gzip.compress(doc.encode()))
