@@ -388,7 +388,7 @@ FROM marked
 UNION_RETRY_SQL = f"""
 SELECT * FROM flat_forecasts
 WHERE {_UTC_DAY} = (SELECT min({_UTC_DAY}) FROM flat_forecasts)
-UNION ALL SELECT * FROM flat_rerun
+UNION ALL BY NAME SELECT * FROM flat_rerun
 """
 
 LOAD_SUMMARY_SQL = f"""
@@ -400,3 +400,44 @@ SELECT load_date, count(*) AS rows, count(*) FILTER (WHERE k) AS kept_rows,
   coalesce(bool_or(k AND ({_ANY_BAD})), false) AS fails
 FROM r GROUP BY load_date
 """
+
+# Work set of the daily replay: FLAT rows by UTC load date, parked rows joining the first day.
+_WORK = f"""
+  SELECT *, {_UTC_DAY} AS load_date FROM flat_forecasts
+  UNION ALL BY NAME
+  SELECT *, (SELECT min({_UTC_DAY}) FROM flat_forecasts) AS load_date FROM flat_rerun
+"""
+
+RETRY_QUEUE_SQL = f"""
+WITH work AS ({_WORK}),
+first_bad AS (SELECT min(load_date) AS d FROM work WHERE ({_KEPT}) AND ({_ANY_BAD}))
+SELECT * EXCLUDE (load_date) FROM work WHERE load_date >= (SELECT d FROM first_bad)
+"""
+
+_FIRST_DAY_CONFORMED = CONFORM_FORECAST_SQL + f"""
+  AND load_date = (SELECT min({_UTC_DAY}) FROM flat_forecasts)
+"""
+
+SCD2_INSERT_SQL = f"""
+SELECT * FROM forecast_history
+UNION ALL BY NAME
+SELECT * FROM ({_FIRST_DAY_CONFORMED})
+"""
+
+SCD2_APPLY_SQL = f"""
+WITH batch AS ({_FIRST_DAY_CONFORMED}),
+keys AS (SELECT DISTINCT country, region, dw_create_ts AS clock, dw_first_effective_dt AS day FROM batch),
+marked AS (
+  SELECT h.*, k.clock, k.day,
+    h.dw_last_effective_dt = DATE '9999-12-31' AND coalesce(h.dw_current_version_ind, false) AND k.clock IS NOT NULL AS hit
+  FROM forecast_history h LEFT JOIN keys k ON h.country = k.country AND h.region = k.region
+)
+SELECT * EXCLUDE (hit, clock, day, dw_last_update_ts, dw_last_effective_dt, dw_current_version_ind, dw_logical_delete_ind),
+  CASE WHEN hit THEN clock ELSE dw_last_update_ts END AS dw_last_update_ts,
+  CASE WHEN hit THEN day ELSE dw_last_effective_dt END AS dw_last_effective_dt,
+  CASE WHEN hit THEN false ELSE dw_current_version_ind END AS dw_current_version_ind,
+  CASE WHEN hit THEN true ELSE dw_logical_delete_ind END AS dw_logical_delete_ind
+FROM marked
+UNION ALL BY NAME
+SELECT * FROM batch
+"""

@@ -27,6 +27,9 @@ CASES = {
     "plan_requests": (ingest.plan_requests, ingest.PLAN_REQUESTS_SQL),
     "load_summary": (layers.load_summary, layers.LOAD_SUMMARY_SQL),
     "fetch_coverage": (ingest.fetch_coverage, ingest.FETCH_COVERAGE_SQL),
+    "retry_queue": (layers.retry_queue, layers.RETRY_QUEUE_SQL),
+    "scd2_insert": (layers.scd2_insert, layers.SCD2_INSERT_SQL),
+    "scd2_apply": (layers.scd2_apply, layers.SCD2_APPLY_SQL),
 }
 
 
@@ -37,7 +40,7 @@ def test_matches_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal", "fetch_coverage"]
+    "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal", "fetch_coverage", "scd2_apply"]
 )
 def test_matches_sql_on_odd_rows(spark, name):
     from conftest import data_root
@@ -45,3 +48,13 @@ def test_matches_sql_on_odd_rows(spark, name):
     odd = str(data_root() / "odd")
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_retry_queue_with_failures(spark):
+    """The largest tables hold uncastable values late in the span, so the queue is not empty there."""
+    from conftest import data_root
+
+    big = str(data_root() / "sf0.1")
+    df = layers.retry_queue(spark, big)
+    assert df.count() > 0
+    assert_same(df, big, layers.RETRY_QUEUE_SQL)
