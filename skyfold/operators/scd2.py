@@ -94,6 +94,8 @@ class ReplayResult:
     parked: DataFrame
     failed_seq: object
     unchanged_current: DataFrame
+    applied_any: bool = True
+    dropped: int = 0
 
     def history(self, others: DataFrame) -> DataFrame:
         """Full HISTORY after the batches, given the rows that were not current before."""
@@ -106,11 +108,23 @@ class ReplayResult:
         )
 
 
+def batch_stats(work: DataFrame):
+    """(first batch, first failing batch or None, dropped rows) of tagged work, in one aggregate.
+
+    A batch fails when a kept row holds an uncastable value; dropped rows lack a required field.
+    """
+    kept = conform.kept(work)
+    row = work.agg(
+        F.min(SEQ).alias("first"),
+        F.min(F.when(kept & conform.uncastable_flag(work), F.col(SEQ))).alias("failed"),
+        F.count_if(~kept).alias("dropped"),
+    ).collect()[0]
+    return row["first"], row["failed"], row["dropped"]
+
+
 def first_failing_batch(work: DataFrame):
     """The smallest batch sequence holding a kept row with an uncastable value, or None."""
-    bad = work.where(conform.kept(work) & conform.uncastable_flag(work))
-    row = bad.agg(F.min(SEQ).alias("s")).collect()[0]
-    return row["s"]
+    return batch_stats(work)[1]
 
 
 def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResult:
@@ -121,7 +135,7 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
     parked with everything after it, because parked rows join the next batch, which
     therefore fails too, and so on.
     """
-    failed = first_failing_batch(work)
+    first_seq, failed, dropped = batch_stats(work)
     applied = work if failed is None else work.where(F.col(SEQ) < F.lit(failed))
     parked = work.where(F.lit(False)) if failed is None else work.where(F.col(SEQ) >= F.lit(failed))
 
@@ -159,6 +173,8 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
         current=new_out.where(~hit).drop("_next_seq"),
         parked=as_flat(parked),
         failed_seq=failed,
+        applied_any=first_seq is not None and (failed is None or failed > first_seq),
+        dropped=dropped,
     )
 
 
@@ -315,6 +331,24 @@ class ConstraintViolation(ValueError):
     """A write would break a declared NOT NULL or length rule."""
 
 
+def enforce_history_constraints(rows: DataFrame) -> DataFrame:
+    """``rows`` unchanged, failing the job that writes them if a NOT NULL column is NULL.
+
+    The check runs inside the writing job itself (no separate pass over the data).
+    """
+    ok = F.lit(True)
+    for c in spec.HISTORY_NOT_NULL:
+        ok = ok & F.col(c).isNotNull()
+    message = "HISTORY row breaks a NOT NULL rule on " + ", ".join(spec.HISTORY_NOT_NULL)
+    return rows.where(F.assert_true(ok, message).isNull())
+
+
+def enforce_raw_constraints(rows: DataFrame) -> DataFrame:
+    """``rows`` unchanged, failing the writing job if a file name is longer than the limit."""
+    ok = F.coalesce(F.char_length("filename") <= spec.RAW_FILENAME_MAX, F.lit(True))
+    return rows.where(F.assert_true(ok, f"RAW file name longer than {spec.RAW_FILENAME_MAX} characters").isNull())
+
+
 def assert_history_constraints(history: DataFrame) -> None:
     """Refuse HISTORY rows that break a NOT NULL rule, naming the columns."""
     counts = history.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.HISTORY_NOT_NULL]).collect()[0]

@@ -84,8 +84,7 @@ class IngestRun:
         decoded = materialize(landing.decoded_files(pending))
         if decoded.limit(1).count() == 0:
             return False
-        rows = landing.documents_of(decoded, F.lit(clock))
-        scd2.assert_raw_constraints(rows)
+        rows = scd2.enforce_raw_constraints(landing.documents_of(decoded, F.lit(clock)))
         self.rejected.append(landing.rejected_files(decoded), source=run_id)
         self.raw.append(rows, source=run_id)
         return True

@@ -204,12 +204,10 @@ class HistoryTable:
         pending, staging = self.log.begin(source)
         result = scd2.replay(self.current(), work, self.zone)
         flags = ""
-        changed_any = result.failed_seq is None or work.where(F.col(scd2.SEQ) < F.lit(result.failed_seq)).limit(1).count() > 0
-        if changed_any:
-            new_rows = result.closed.unionByName(result.current)
-            scd2.assert_history_constraints(new_rows)
-            # Both parts in one write, so the replay's joins run once.
-            parts = (
+        if result.applied_any or result.failed_seq is None:
+            # Both parts in one write, so the replay's joins run once; NOT NULL rules are
+            # enforced inside that write.
+            parts = scd2.enforce_history_constraints(
                 result.expired.unionByName(result.closed).withColumn("state", F.lit("expired"))
                 .unionByName(result.unchanged_current.unionByName(result.current).withColumn("state", F.lit("current")))
             )

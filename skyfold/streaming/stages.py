@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold import spec
+from skyfold.functions import casts
 from skyfold.functions.joins import materialize
 from skyfold.operators import nested, scd2
 from skyfold.sources import landing
@@ -104,8 +105,7 @@ def ingest_files_stream(
                 landing.documents.decode(F.col("content"), landing.is_gzip(F.col("path"))).alias("_d"),
             )
         )
-        rows = landing.documents_of(decoded, F.lit(ts))
-        scd2.assert_raw_constraints(rows)
+        rows = scd2.enforce_raw_constraints(landing.documents_of(decoded, F.lit(ts)))
         rejected.append(landing.rejected_files(decoded), source=source)
         raw.append(rows, source=source)
 
@@ -159,22 +159,38 @@ class FlatToHistory:
     ``batcher(new_rows, queue)`` tags the work set with batch order, date and clock; by
     default each UTC load date is a batch clocked at 09:20, with parked rows joining the
     first one. Failing batches are parked together with every later batch of the run.
+
+    A micro-batch that holds several load dates (a catch-up run) is applied in one pass by
+    default. With ``per_date`` each load date becomes its own HISTORY commit, in date order,
+    so HISTORY advances one day at a time and a restart inside the micro-batch resumes at
+    the first uncommitted date; the resulting HISTORY is the same.
     """
 
     def __init__(self, spark: SparkSession, flat: AppendTable, history: HistoryTable, checkpoint: str,
-                 batcher: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
+                 batcher: Callable[[DataFrame, DataFrame], DataFrame] | None = None, per_date: bool = False):
         self.spark, self.flat, self.history, self.checkpoint = spark, flat, history, checkpoint
         self.batcher = batcher or (lambda new, queue: scd2.daily_batches(new, "09:20", queue=queue))
+        self.per_date = per_date
         self.errors: list[str] = []
         self.dropped = 0
         self.batches = 0
 
     def _process(self, new_rows: DataFrame, source: str) -> None:
+        if not self.per_date:
+            self._apply(new_rows, source)
+            return
+        new_rows = materialize(new_rows.select(*spec.FLAT_COLUMNS))
+        day = casts.utc_date(F.col("dw_createts"))
+        days = sorted(r[0] for r in new_rows.select(day).distinct().collect())
+        for d in days or [None]:
+            rows = new_rows if d is None else new_rows.where(day == F.lit(d))
+            self._apply(rows, f"{source}-{d}")
+
+    def _apply(self, new_rows: DataFrame, source: str) -> None:
         if source in self.history.log.done_sources():
             return
         new_rows = materialize(new_rows.select(*spec.FLAT_COLUMNS))
         work = self.batcher(new_rows, self.history.queue())
-        self.dropped += new_rows.where(~scd2.conform.kept(new_rows)).count()
         self.batches += 1
         try:
             result = self.history.apply(work, source=source)
@@ -182,6 +198,8 @@ class FlatToHistory:
             self.history.park(work, source=source)
             self.errors.append(f"batch {source}: {type(err).__name__}: {err}")
             return
+        if result is not None:
+            self.dropped += result.dropped
         if result is not None and result.failed_seq is not None:
             self.errors.append(_describe_failure(work, result.failed_seq))
 

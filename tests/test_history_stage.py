@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyfold import spec
 from skyfold.operators import scd2
@@ -76,3 +77,38 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert history.apply(work, source="s0") is not None
     assert history.apply(work, source="s0") is None
     assert history.read().count() == 2
+
+
+def test_per_date_commits_equal_one_pass(spark, tmp_path):
+    """A catch-up micro-batch of several days, with a failing day in the middle."""
+    rows = []
+    for i, day in enumerate(["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"], start=1):
+        temp = "abc" if day == "2024-01-03" else "1.5"
+        rows += flat_rows("A", f"2024-01-1{i}", day, f"a{i}", temp=temp) + flat_rows("B", f"2024-01-1{i}", day, f"b{i}")
+    results = []
+    for per_date in (False, True):
+        base = tmp_path / str(per_date)
+        flat = AppendTable(spark, str(base / "flat"), spec.FLAT_SCHEMA)
+        history = HistoryTable(spark, str(base / "history"))
+        flat.append(spark.createDataFrame(rows, spec.FLAT_SCHEMA), source="catch-up")
+        with pytest.raises(stages.StageFailed):
+            stages.FlatToHistory(spark, flat, history, str(base / "checkpoint"), per_date=per_date).run()
+        commits = [c for c in history.log.commits()]
+        results.append((sorted(map(tuple, history.read().collect())), sorted(map(tuple, history.queue().collect())), len(commits)))
+    assert results[0][:2] == results[1][:2]
+    assert results[0][2] == 1 and results[1][2] == 4
+    assert len(results[0][1]) == 8
+
+
+def test_writes_refuse_broken_rules(spark, tmp_path):
+    from skyfold.operators import scd2 as ops
+
+    bad = spark.createDataFrame([(None, "r")], "country string, region string").withColumn("forecast_date", F.lit(None))
+    for c in spec.HISTORY_NOT_NULL[2:]:
+        bad = bad.withColumn(c, F.lit(1))
+    with pytest.raises(Exception, match="NOT NULL"):
+        ops.enforce_history_constraints(bad).write.parquet(str(tmp_path / "h"))
+    long_name = spark.createDataFrame([("x" * 2001,)], "filename string")
+    with pytest.raises(Exception, match="longer than 2000"):
+        ops.enforce_raw_constraints(long_name).collect()
+    assert ops.enforce_raw_constraints(spark.createDataFrame([("x" * 2000,)], "filename string")).count() == 1
