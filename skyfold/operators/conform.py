@@ -73,11 +73,6 @@ def stamp_columns(clock: Column, first_date: Column) -> list[Column]:
     ]
 
 
-def conform_rows(kept_rows: DataFrame, clock: Column, first_date: Column, zone: str = "UTC") -> DataFrame:
-    """Cast and stamp kept FLAT rows into the 54 HISTORY columns."""
-    return kept_rows.select(*typed_columns(zone), *stamp_columns(clock, first_date))
-
-
 def conform_daily(flat: DataFrame, hh_mm: str = "09:20", zone: str = "UTC") -> DataFrame:
     """Each UTC load date of FLAT is a batch judged alone; rows of failing batches are left out.
 

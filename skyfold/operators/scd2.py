@@ -327,10 +327,6 @@ def constraint_counts(history: DataFrame, raw: DataFrame) -> DataFrame:
     return hist.unionByName(too_long)
 
 
-class ConstraintViolation(ValueError):
-    """A write would break a declared NOT NULL or length rule."""
-
-
 def enforce_history_constraints(rows: DataFrame) -> DataFrame:
     """``rows`` unchanged, failing the job that writes them if a NOT NULL column is NULL.
 
@@ -347,18 +343,3 @@ def enforce_raw_constraints(rows: DataFrame) -> DataFrame:
     """``rows`` unchanged, failing the writing job if a file name is longer than the limit."""
     ok = F.coalesce(F.char_length("filename") <= spec.RAW_FILENAME_MAX, F.lit(True))
     return rows.where(F.assert_true(ok, f"RAW file name longer than {spec.RAW_FILENAME_MAX} characters").isNull())
-
-
-def assert_history_constraints(history: DataFrame) -> None:
-    """Refuse HISTORY rows that break a NOT NULL rule, naming the columns."""
-    counts = history.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.HISTORY_NOT_NULL]).collect()[0]
-    broken = {c: counts[c] for c in spec.HISTORY_NOT_NULL if counts[c]}
-    if broken:
-        raise ConstraintViolation(f"HISTORY rows break NOT NULL rules: {broken}")
-
-
-def assert_raw_constraints(raw: DataFrame) -> None:
-    """Refuse RAW rows whose file name is longer than the declared limit."""
-    n = raw.where(F.char_length("filename") > spec.RAW_FILENAME_MAX).limit(1).count()
-    if n:
-        raise ConstraintViolation(f"RAW file names longer than {spec.RAW_FILENAME_MAX} characters")

@@ -29,18 +29,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file; fails if it already exists."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, False)
-    out.close()
-
-
-def has_data(spark: SparkSession, path: str) -> bool:
-    """True when a finished Spark write left a ``_SUCCESS`` marker under ``path``."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a folder into place (atomic on HDFS and local disks); fails if ``dst`` exists."""
     fs, src_path = _fs_and_path(spark, src)
