@@ -234,14 +234,26 @@ def version_changes(history: DataFrame) -> DataFrame:
     hour with the one before it. Each load's hours are first reduced to the sorted set of
     their rows' value hashes (so repeated rows never pair up); the two sides then meet in
     one full join on location, load and hour. The first load of a location gives no row.
+
+    The set of an hour's distinct value hashes is compared through a fingerprint (count,
+    sum, least and greatest hash), built by two combining aggregations, so no group is ever
+    collected into a list, however many documents one location has in one load.
     """
     values = F.xxhash64(*[F.col(c) for c in spec.HISTORY_ATTRIBUTES], F.col("forecast_date"))
     loc = ["country", "region"]
-    hours = (
+    key = loc + ["dw_create_ts", "time"]
+    distinct_values = (
         history.where(F.col("dw_create_ts").isNotNull())
-        .select(*loc, "dw_create_ts", "time", values.alias("_h"))
-        .groupBy(*loc, "dw_create_ts", "time")
-        .agg(F.sort_array(F.collect_set("_h")).alias("_set"))
+        .select(*key, values.alias("_h"))
+        .distinct()
+    )
+    hours = distinct_values.groupBy(*key).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("_h").cast("decimal(38,0)")).alias("total"),
+            F.min("_h").alias("least"),
+            F.max("_h").alias("greatest"),
+        ).alias("_set")
     )
     loads = history.where(F.col("dw_create_ts").isNotNull()).select(*loc, "dw_create_ts").distinct()
     order = Window.partitionBy(*loc).orderBy("dw_create_ts")
