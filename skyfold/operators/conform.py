@@ -250,3 +250,25 @@ def load_summary(flat: DataFrame) -> DataFrame:
         F.count_if(bad).alias("uncastable_rows"),
         F.coalesce(F.bool_or(bad), F.lit(False)).alias("fails"),
     )
+
+
+def queue_report(parked: DataFrame) -> DataFrame:
+    """Per UTC load date of parked FLAT rows: how many rows wait, how many are kept and
+    uncastable, and one blocking value (the least column name, then text, then file).
+    One combining aggregation over the parked rows; the blocking value is the minimum of a
+    struct, so no group is collected."""
+    rows = with_load_date(parked).withColumn("_kept", kept(parked))
+    blocking = uncastable_values(parked).select(
+        LOAD_DATE, F.struct("column_name", "text", "filename").alias("_b")
+    ).groupBy(LOAD_DATE).agg(F.min("_b").alias("_b"))
+    counts = rows.groupBy(LOAD_DATE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_kept").alias("kept_rows"),
+        F.count_if(F.col("_kept") & uncastable_flag(parked)).alias("uncastable_rows"),
+    )
+    return counts.join(blocking, LOAD_DATE, "left").select(
+        LOAD_DATE, "rows", "kept_rows", "uncastable_rows",
+        F.col("_b.column_name").alias("blocking_column"),
+        F.col("_b.text").alias("blocking_text"),
+        F.col("_b.filename").alias("blocking_file"),
+    )

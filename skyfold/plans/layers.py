@@ -202,6 +202,11 @@ def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.parked
 
 
+def queue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What waits in the retry queue after the daily replay, per load date, and what blocks it."""
+    return conform.queue_report(retry_queue(spark, data_dir))
+
+
 def history_as_of(spark: SparkSession, data_dir: str, day=dt.date(2025, 12, 20)) -> DataFrame:
     return scd2.as_of(_history(spark, data_dir), day)
 
@@ -441,3 +446,17 @@ FROM marked
 UNION ALL BY NAME
 SELECT * FROM batch
 """
+
+QUEUE_REPORT_SQL = f"""
+WITH q AS ({RETRY_QUEUE_SQL}),
+r AS (SELECT *, {_UTC_DAY} AS load_date, coalesce({_KEPT}, false) AS k FROM q),
+b AS (
+  SELECT load_date, min({{'column_name': column_name, 'text': text, 'filename': filename}}) AS blk
+  FROM ({UNCASTABLE_VALUES_SQL.replace("FROM flat_forecasts", "FROM q")}) GROUP BY load_date
+)
+SELECT r.load_date, count(*) AS rows, count(*) FILTER (WHERE k) AS kept_rows,
+  count(*) FILTER (WHERE k AND ({_ANY_BAD})) AS uncastable_rows,
+  any_value(b.blk)['column_name'] AS blocking_column, any_value(b.blk)['text'] AS blocking_text,
+  any_value(b.blk)['filename'] AS blocking_file
+FROM r LEFT JOIN b USING (load_date) GROUP BY r.load_date
+"""

@@ -58,3 +58,6 @@ def test_retry_queue_with_failures(spark):
     df = layers.retry_queue(spark, big)
     assert df.count() > 0
     assert_same(df, big, layers.RETRY_QUEUE_SQL)
+    report = layers.queue_report(spark, big)
+    assert report.count() > 0
+    assert_same(report, big, layers.QUEUE_REPORT_SQL)
