@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Whole files travel to the document splitter one Arrow batch at a time; a smaller
+    # batch bounds a task's memory when files are large.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
