@@ -50,16 +50,30 @@ def _all_hours(days: Column) -> Column:
     return F.flatten(F.transform(days, lambda d: F.coalesce(_hours_of_day(d), empty)))
 
 
+def _text_struct(names: list[str]) -> str:
+    return "struct<%s>" % ",".join(f"`{n}`:string" for n in names)
+
+
+# Reading an object's members as text through one cast to a struct of strings is cheaper
+# than one lookup per member; each member follows the same text rules as ``member_text``.
+LOCATION_TYPE = _text_struct([member for _, member in spec.LOCATION_FIELDS])
+ASTRO_TYPE = _text_struct(spec.ASTRO_FIELDS)
+HOUR_TYPE = _text_struct(spec.HOUR_FIELDS)
+
+
 def location_columns(doc: Column) -> list[Column]:
-    return [J.member_text(doc, f"$.location.{member}").alias(name) for name, member in spec.LOCATION_FIELDS]
+    loc = F.try_variant_get(doc, "$.location", LOCATION_TYPE)
+    return [loc[member].alias(name) for name, member in spec.LOCATION_FIELDS]
 
 
 def astro_columns(day: Column) -> list[Column]:
-    return [J.member_text(day, f"$.astro.{f}").alias(f) for f in spec.ASTRO_FIELDS]
+    astro = F.try_variant_get(day, "$.astro", ASTRO_TYPE)
+    return [astro[f].alias(f) for f in spec.ASTRO_FIELDS]
 
 
 def hour_columns(hour: Column) -> list[Column]:
-    return [J.member_text(hour, f"$.{f}").alias(f) for f in spec.HOUR_FIELDS]
+    fields = F.try_variant_get(hour, "$", HOUR_TYPE)
+    return [fields[f].alias(f) for f in spec.HOUR_FIELDS]
 
 
 def has_location(doc: Column) -> Column:
