@@ -96,6 +96,7 @@ class ReplayResult:
     unchanged_current: DataFrame
     applied_any: bool = True
     dropped: int = 0
+    empty: bool = False
 
     def history(self, others: DataFrame) -> DataFrame:
         """Full HISTORY after the batches, given the rows that were not current before."""
@@ -175,13 +176,16 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
         failed_seq=failed,
         applied_any=first_seq is not None and (failed is None or failed > first_seq),
         dropped=dropped,
+        empty=first_seq is None,
     )
 
 
 def daily_batches(flat: DataFrame, hh_mm: str = "09:20", queue: DataFrame | None = None) -> DataFrame:
     """Tag FLAT rows with their daily batch: the UTC load date, in date order, clocked at ``hh_mm``.
 
-    ``queue`` rows (parked by an earlier failed run) join the first batch.
+    ``queue`` rows (parked by an earlier failed run) join the first batch. With no new rows
+    they form a batch of their own, dated by their latest load date, so a retry without
+    new input still takes them in.
     """
     day = casts.utc_date(F.col("dw_createts"))
     tagged = flat.select(*spec.FLAT_COLUMNS).withColumn(DAY, day)
@@ -191,6 +195,8 @@ def daily_batches(flat: DataFrame, hh_mm: str = "09:20", queue: DataFrame | None
     if queue is None:
         return tagged
     first = tagged.agg(F.min(DAY).alias("d")).collect()[0]["d"]
+    if first is None:
+        first = queue.agg(F.max(day).alias("d")).collect()[0]["d"]
     if first is None:
         return tagged
     q = queue.select(*spec.FLAT_COLUMNS).withColumn(DAY, F.lit(first).cast("date"))

@@ -197,12 +197,16 @@ class HistoryTable:
     def apply(self, work: DataFrame, source: str | None = None) -> scd2.ReplayResult | None:
         """Apply tagged FLAT batches (see :func:`skyfold.operators.scd2.replay`) as one commit.
 
-        Returns None when ``source`` was committed before (a replay).
+        Returns None when ``source`` was committed before (a replay). An empty work set
+        commits nothing.
         """
         if source is not None and source in self.log.done_sources():
             return None
         pending, staging = self.log.begin(source)
         result = scd2.replay(self.current(), work, self.zone)
+        if result.empty:
+            # Nothing to apply: committing would mark a waiting queue as taken in.
+            return result
         flags = ""
         if result.applied_any or result.failed_seq is None:
             # Both parts in one write, so the replay's joins run once; NOT NULL rules are

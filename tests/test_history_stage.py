@@ -112,3 +112,25 @@ def test_writes_refuse_broken_rules(spark, tmp_path):
     with pytest.raises(Exception, match="longer than 2000"):
         ops.enforce_raw_constraints(long_name).collect()
     assert ops.enforce_raw_constraints(spark.createDataFrame([("x" * 2000,)], "filename string")).count() == 1
+
+
+def test_queue_is_retried_without_new_input(spark, tmp_path, monkeypatch):
+    flat = AppendTable(spark, str(tmp_path / "flat"), spec.FLAT_SCHEMA)
+    history = HistoryTable(spark, str(tmp_path / "history"))
+    checkpoint = str(tmp_path / "checkpoint")
+    flat.append(spark.createDataFrame(flat_rows("A", "2024-01-02", "2024-01-01", "a1"), spec.FLAT_SCHEMA), source="d1")
+    real_apply = HistoryTable.apply
+
+    def broken(self, work, source=None):
+        raise OSError("disk full (injected)")
+
+    monkeypatch.setattr(HistoryTable, "apply", broken)
+    with pytest.raises(stages.StageFailed):
+        stages.FlatToHistory(spark, flat, history, checkpoint).run()
+    monkeypatch.setattr(HistoryTable, "apply", real_apply)
+    assert history.read().count() == 0 and history.queue().count() == 2
+    stage = stages.FlatToHistory(spark, flat, history, checkpoint)
+    stage.run()
+    assert stage.batches == 1
+    assert history.read().count() == 2 and history.queue().count() == 0
+    assert {r["dw_first_effective_dt"].isoformat() for r in history.read().collect()} == {"2024-01-01"}
