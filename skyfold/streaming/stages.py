@@ -21,6 +21,7 @@ can start them daily. No ``maxFilesPerTrigger`` is set, so a commit of the input
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -37,6 +38,9 @@ from skyfold.sources.store import AppendTable, HistoryTable
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+log = logging.getLogger(__name__)
+
+
 class StageFailed(RuntimeError):
     """One or more batches of a run failed; their input waits in the retry queue."""
 
@@ -142,6 +146,7 @@ class RawToFlat:
         except Exception as err:
             self.flat.park(work, spec.RAW_SCHEMA, source=source)
             self.errors.append(f"batch {source}: {type(err).__name__}: {err}")
+            log.error("RAW -> FLAT batch %s failed and was parked for retry: %s", source, err)
         self.batches += 1
 
     def run(self) -> None:
@@ -197,11 +202,17 @@ class FlatToHistory:
         except Exception as err:
             self.history.park(work, source=source)
             self.errors.append(f"batch {source}: {type(err).__name__}: {err}")
+            log.error("FLAT -> HISTORY batch %s failed and was parked for retry: %s", source, err)
+            return
+        if result is None:
             return
-        if result is not None:
-            self.dropped += result.dropped
-        if result is not None and result.failed_seq is not None:
-            self.errors.append(_describe_failure(work, result.failed_seq))
+        self.dropped += result.dropped
+        if result.dropped:
+            log.warning("FLAT -> HISTORY batch %s: %d rows dropped for a missing required field", source, result.dropped)
+        if result.failed_seq is not None:
+            message = _describe_failure(work, result.failed_seq)
+            self.errors.append(message)
+            log.error("FLAT -> HISTORY batch %s parked: %s", source, message)
 
     def run(self) -> None:
         stream = self.spark.readStream.schema(spec.FLAT_SCHEMA).parquet(self.flat.stream_path())
