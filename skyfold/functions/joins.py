@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Largest key set broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest key set broadcast to every executor: key rows here are under about 100 bytes,
+# so this caps a broadcast near 100 MB.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
