@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyfold import spec
 from skyfold.functions import casts
-from skyfold.functions.joins import join_small
+from skyfold.functions.joins import join_small, materialize
 from skyfold.operators import conform
 from skyfold.sources.tables import as_flat, as_history
 
@@ -145,7 +145,9 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
         *conform.stamp_columns(F.col(CLOCK), F.col(DAY)),
         SEQ,
     )
-    batches = conform.require_not_null(applied).select(*spec.LOCATION_KEY, SEQ, DAY, CLOCK).distinct()
+    # Locations by batch: small (locations x batches); stored once, both key sets below
+    # derive from it without another pass over the work set.
+    batches = materialize(conform.require_not_null(applied).select(*spec.LOCATION_KEY, SEQ, DAY, CLOCK).distinct())
     w = Window.partitionBy(*spec.LOCATION_KEY).orderBy(SEQ)
     following = batches.select(
         *spec.LOCATION_KEY,
