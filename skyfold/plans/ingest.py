@@ -143,11 +143,7 @@ def fetch_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir)
     root = fresh_work_dir(spark, "landing")
     fetch.land(responses, root)
-    ok = fetch.succeeded(F.col("status_code"), F.col("body"))
-    names = responses.select(
-        "response_id", F.when(ok, fetch.landed_name(F.col("dt"), F.col("place_id"), F.col("response_id"))).alias("landed_name")
-    )
-    return fetch.outcomes(responses).join(names, "response_id")
+    return fetch.outcomes(responses, with_names=True)
 
 
 

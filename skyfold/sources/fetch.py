@@ -95,17 +95,21 @@ def failure_message(status_code: Column, error: Column, body: Column) -> Column:
     )
 
 
-def outcomes(responses: DataFrame) -> DataFrame:
-    """Per response: status code 200 or 500, status Success or Failure, and a message."""
+def outcomes(responses: DataFrame, with_names: bool = False) -> DataFrame:
+    """Per response: status code 200 or 500, status Success or Failure, and a message;
+    with ``with_names``, also the landed file name of a success (NULL for a failure)."""
     ok = succeeded(F.col("status_code"), F.col("body"))
-    return responses.select(
+    cols = [
         "response_id",
         F.when(ok, 200).otherwise(500).cast("int").alias("status_code"),
         F.when(ok, "Success").otherwise("Failure").alias("status"),
         F.when(ok, F.concat(F.col("dt"), F.lit(SUCCESS_MESSAGE)))
         .otherwise(failure_message(F.col("status_code"), F.col("error"), F.col("body")))
         .alias("message"),
-    )
+    ]
+    if with_names:
+        cols.append(F.when(ok, landed_name(F.col("dt"), F.col("place_id"), F.col("response_id"))).alias("landed_name"))
+    return responses.select(*cols)
 
 
 def landed_name(dt: Column, place_id: Column, response_id: Column) -> Column:
