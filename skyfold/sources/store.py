@@ -148,18 +148,28 @@ class HistoryTable:
     """HISTORY as type-2 versions, stored so that a batch never rewrites old versions.
 
     Each committed batch stores ``state=expired`` (rows it closed) and ``state=current``
-    (every row current after it). HISTORY is the seed's non-current rows, the expired part
-    of every committed batch, and the current part of the latest one; a batch therefore
-    costs the size of the current set, not of the whole history. Batches that fail park
-    their input in the retry queue, which the next batch takes in.
+    (every row current after it). HISTORY is the expired part of every committed batch and
+    the current part of the latest one; a batch therefore costs the size of the current
+    set, not of the whole history. An existing HISTORY given as ``seed`` is taken in once,
+    as the first batch. Batches that fail park their input in the retry queue, which the
+    next batch takes in.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None, zone: str = "UTC"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed = as_history(seed) if seed is not None else spark.createDataFrame([], spec.HISTORY_SCHEMA)
         self.zone = zone
         self.log = CommitLog(spark, self.root)
+        if seed is not None and not self.log.commits():
+            self._take_in(seed)
+
+    def _take_in(self, seed: DataFrame) -> None:
+        """Store an existing HISTORY as the first batch: its current rows as the current
+        set, every other row as expired. Later runs no longer need the seed."""
+        pending, staging = self.log.begin("seed")
+        state = F.when(F.coalesce(scd2.is_current(), F.lit(False)), "current").otherwise("expired")
+        as_history(seed).withColumn("state", state).write.mode("errorifexists").partitionBy("state").parquet(staging)
+        self.log.commit(pending, staging, "a")
 
     def _read(self, paths: list[str], schema) -> DataFrame:
         paths = [p for p in paths if fs.exists(self.spark, p)]
@@ -170,14 +180,13 @@ class HistoryTable:
     def current(self) -> DataFrame:
         applied = [c for c in self.log.commits() if c.has_data]
         if not applied:
-            return scd2.current_versions(self.seed)
+            return self.spark.createDataFrame([], spec.HISTORY_SCHEMA)
         return self._read([f"{self.root}/{applied[-1].folder}/state=current"], spec.HISTORY_SCHEMA)
 
     def read(self) -> DataFrame:
         applied = [c for c in self.log.commits() if c.has_data]
-        _, others = scd2.split_current(self.seed)
         expired = self._read([f"{self.root}/{c.folder}/state=expired" for c in applied], spec.HISTORY_SCHEMA)
-        return as_history(others).unionByName(expired).unionByName(self.current())
+        return expired.unionByName(self.current())
 
     def queue(self) -> DataFrame:
         """Rows parked by the latest batch if it failed; empty after a success."""
