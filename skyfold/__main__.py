@@ -56,7 +56,9 @@ def main(argv: list[str] | None = None) -> int:
         run = ForecastLoad(spark, args.root, seed)
         history = run.run(landing.inventory_from_folder(spark, args.landing), _clock(args.clock))
         print(f"HISTORY rows: {history.count()}")
-        return 0
+        for failure in run.failures:
+            print(f"parked for retry: {failure}", file=sys.stderr)
+        return 1 if run.failures else 0
     jobs = _jobs()
     if args.name not in jobs:
         print(f"unknown job {args.name!r}; jobs: {', '.join(sorted(jobs))}", file=sys.stderr)
