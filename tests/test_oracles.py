@@ -61,3 +61,18 @@ def test_retry_queue_with_failures(spark):
     report = layers.queue_report(spark, big)
     assert report.count() > 0
     assert_same(report, big, layers.QUEUE_REPORT_SQL)
+
+
+PYTHON_NODES = ("EvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [layers.flatten_forecast, layers.conform_forecast, layers.cast_decimal, layers.flat_to_history,
+     layers.current_forecast, layers.version_changes, layers.late_arrival_regressions, layers.load_summary,
+     layers.document_row_counts, ingest.json_normalize, ingest.fetch_outcome, ingest.list_landing],
+    ids=lambda f: f.__name__,
+)
+def test_core_jobs_stay_in_the_jvm(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES), plan[:2000]
