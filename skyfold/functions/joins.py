@@ -1,9 +1,11 @@
 """Joins against a key set whose size is checked before it is broadcast.
 
 Key sets here (locations of a batch, batch dates) are small in practice but grow with
-the data, so they are stored once in the checkpoint folder, counted, and broadcast only
-under a row limit; above it the join falls back to a shuffle join, where adaptive
-execution splits skewed keys.
+the data. The planner's size estimate is checked first: for the filters, aggregations and
+windows these key sets are built from it is an upper bound, so a small estimate allows a
+broadcast at no cost. Otherwise the key set is stored once in the checkpoint folder,
+counted, and broadcast only under a row limit; above it the join falls back to a shuffle
+join, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from pyspark.sql import DataFrame
 # so this caps a broadcast near 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Planner estimate (bytes) under which a key set is broadcast without counting it.
+ESTIMATE_BYTES_LIMIT = 8 * 1024 * 1024
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` in the checkpoint folder and cut its lineage (survives executor loss)."""
@@ -29,7 +34,15 @@ def join_small(
     """Join ``big`` with ``keys``, broadcasting ``keys`` only when it holds at most ``limit`` rows."""
     from pyspark.sql import functions as F
 
+    if limit > 0 and estimated_bytes(keys) <= ESTIMATE_BYTES_LIMIT:
+        return big.join(F.broadcast(keys), on, how)
     keys = materialize(keys)
     if keys.count() <= limit:
         keys = F.broadcast(keys)
     return big.join(keys, on, how)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
