@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyfold.llm import bpe, quality, sharding
+from skyfold.llm import bpe, contamination, quality, sharding, simhash
 from skyfold.sources.tables import read_table
 
 
@@ -34,3 +35,23 @@ def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 8 shuffled shards of equal row counts."""
     return sharding.assign_shards(documents(spark, data_dir), shards=8)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints are linked by 4 differing bits or fewer."""
+    return simhash.group_near_duplicates(documents(spark, data_dir), shingle=4, distance=4)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark passages of 13 words, and in which items."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = contamination.search_benchmark(docs, read_table(spark, data_dir, "benchmark"), width=13)
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        contamination.words_hit().alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        contamination.is_contaminated().alias("contaminated"),
+        "longest_match",
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +53,57 @@ def covered(starts: np.ndarray, widths: np.ndarray | int, n: int) -> np.ndarray:
     np.add.at(steps, starts, 1)
     np.add.at(steps, np.minimum(starts + widths, n), -1)
     return np.cumsum(steps[:n]) > 0
+
+
+def word_spans(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in bytes whose first and last aren't part of one."""
+    flags = in_word[data]
+    edges = np.flatnonzero(flags[1:] != flags[:-1]) + 1
+    return edges[::2], edges[1::2]
+
+
+#: Masks for the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << (8 * i)) - 1 for i in range(9)], np.uint64)
+
+
+def word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word ``data[start:end]``; the same in every process.
+
+    Eight bytes at a time are read for all words together; very long words are hashed singly.
+    """
+    data += bytes(8)
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    sizes = ends - starts
+    hashes = sizes.astype(np.uint64) * ODD
+    at = np.arange(len(starts))
+    for done in range(0, 64, 8):
+        at = at[sizes[at] > done]
+        if not len(at):
+            return hashes
+        part = eight[starts[at] + done] & FIRST_BYTES[np.minimum(sizes[at] - done, 8)]
+        mixed = (hashes[at] ^ part) * ODD
+        hashes[at] = mixed ^ (mixed >> np.uint64(31))
+    for i in at[sizes[at] > 64]:
+        hashes[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]])
+    return hashes
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Positions that hold the smallest value of some window of ``width`` (the last if tied).
+
+    Sequences that share ``width`` values in a row share a chosen position there. A sequence
+    shorter than ``width`` counts as one window.
+    """
+    n = len(values)
+    if n == 0:
+        return np.zeros(0, np.int64)
+    least, at = values, np.arange(n)
+    reach, left = 1, min(width, n)
+    while reach < left:
+        step = min(reach, left - reach)
+        a, b = least[:-step], least[step:]
+        later = b <= a
+        at = np.where(later, at[step:], at[:-step])
+        least = np.where(later, b, a)
+        reach += step
+    return np.unique(at)
