@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import bpe, contamination, quality, sharding, simhash
+from skyfold.llm import bpe, contamination, lines, passages, quality, secrets, sharding, simhash
+from skyfold.session import fresh_work_dir
 from skyfold.sources.tables import read_table
 
 
@@ -55,3 +56,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         contamination.is_contaminated().alias("contaminated"),
         "longest_match",
     )
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without runs of three or more lines that occur earlier."""
+    return lines.remove_repeated_lines(documents(spark, data_dir), run=3)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents, in each of them."""
+    return passages.find_repeated_passages(documents(spark, data_dir), least_words=50)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts, places, and a digest of those by the three basic rules.
+
+    It starts a ledger of its own; a job that runs again and again passes its ledger to
+    ``secrets.scan_documents``.
+    """
+    found = secrets.scan_documents(documents(spark, data_dir), fresh_work_dir(spark, "secret-ledger"))
+    basic = ("assign", "access", "hex")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    of_basic = F.filter("spans", lambda s: s["kind"].isin(*basic))
+    return found.select(
+        "doc_id",
+        *map(count, basic),
+        F.sha2(secrets.span_text(of_basic).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_text(F.col("spans")).alias("spans"),
+    )
