@@ -115,13 +115,13 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         .where("a <> b")
         .select("window", "first_doc_id")
     )
-    found = windows.join(repeated, "window").select("text_hash", "start", "first_doc_id")
+    found = windows.join(repeated, "window").select("text_hash", "start", "last", "first_doc_id")
     order = Window.partitionBy("text_hash").orderBy("start")
-    fresh = F.coalesce(F.col("start") > F.lag("start").over(order) + least_words, F.lit(True))
+    fresh = F.coalesce(F.col("start") > F.lag("last").over(order) + least_words, F.lit(True))
     passages = (
         found.withColumn("passage", F.sum(fresh.cast("int")).over(order))
         .groupBy("text_hash", "passage")
-        .agg(F.min("start").alias("start"), F.max("start").alias("last"), F.min("first_doc_id").alias("first_doc_id"))
+        .agg(F.min("start").alias("start"), F.max("last").alias("last"), F.min("first_doc_id").alias("first_doc_id"))
     )
     partly = passages.join(texts.where(~copied), "text_hash").select(
         F.col("least_id").alias("doc_id"),
@@ -154,12 +154,14 @@ def windows_around(docs: DataFrame, places: DataFrame, size: int) -> DataFrame:
                 np.add.at(near, np.minimum(at + 1, len(near) - 1), -1)
                 starts = np.flatnonzero(np.cumsum(near[:-1]) > 0)
                 hashes = window_hashes(words, size)[starts].view(np.int64)
-                here = pa.array(np.full(len(starts), row, np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), batch.column(0).take(here), batch.column(1).take(here), pa.array(starts.astype(np.int32))],
-                    ["window", "doc_id", "text_hash", "start"],
-                )
+                # One word over and over gives equal windows in a row; they are one row here.
+                new = np.flatnonzero((np.diff(hashes, prepend=0) != 0) | (np.diff(starts, prepend=-2) != 1))
+                last = starts[np.append(new[1:], len(starts)) - 1]
+                here = pa.array(np.full(len(new), row, np.int32))
+                columns = [pa.array(hashes[new]), batch.column(0).take(here), batch.column(1).take(here)]
+                columns += [pa.array(x.astype(np.int32)) for x in (starts[new], last)]
+                yield pa.RecordBatch.from_arrays(columns, ["window", "doc_id", "text_hash", "start", "last"])
 
     return texts.join(places, same).select("doc_id", "text_hash", "text", "at").mapInArrow(
-        extend, f"window long, doc_id {id_type}, text_hash long, start int"
+        extend, f"window long, doc_id {id_type}, text_hash long, start int, last int"
     )

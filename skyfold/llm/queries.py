@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import bpe, contamination, lines, passages, quality, secrets, sharding, simhash
+from skyfold.llm import bpe, contamination, language, likelihood, lines, passages, quality, secrets, sharding, simhash
 from skyfold.session import fresh_work_dir
 from skyfold.sources.tables import read_table
 
@@ -17,6 +17,16 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_file() -> str:
+    """The subword vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def fold(folds: int):
+    """Deals documents into ``folds`` by their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % folds
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -87,3 +97,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.span_text(of_basic).cast("binary"), 256).alias("base_sha256"),
         secrets.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document by word counts and by a subword model; a seventh is held out."""
+    return likelihood.score_documents(documents(spark, data_dir), fold(7) == 2, piece_file())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth is held out from learning."""
+    return language.identify_languages(documents(spark, data_dir), fold(5) == 0, piece_file())
