@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyfold import spec
 
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2})$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2})\z"
 
 
 def to_decimal(text: Column) -> Column:

@@ -33,7 +33,7 @@ def with_document_id(raw: DataFrame, name: str = "doc_id") -> DataFrame:
 
 
 def _doc(raw: DataFrame) -> Column:
-    return J.parse(F.col("src_json"))
+    return J.parse(J.plain_numbers(F.col("src_json")))
 
 
 def _days(doc: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold import spec
-from skyfold.functions.joins import materialize
+from skyfold.functions.joins import join_small, materialize
 from skyfold.operators import scd2
 from skyfold.plans.layers import DEFAULT_RUN_CLOCK
 from skyfold.session import fresh_work_dir
@@ -68,32 +68,35 @@ def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 class IngestRun:
     """A batch ingest of landed files into a RAW table, with the rejected files as a side table.
 
-    Only files whose relative name is not in RAW yet are read, so a second run over the
-    same files adds nothing. The run is one commit of each table, keyed by ``run_id``:
-    repeating a run after a stop neither loses nor doubles a file.
+    Only files whose relative name is not in RAW yet are read, and none that an earlier run
+    has judged, rejected and empty ones included, unless they were written again. So a second
+    run over the same files adds nothing, and one after a stop neither loses nor doubles a file.
     """
 
     def __init__(self, spark: SparkSession, root: str, raw_seed: DataFrame | None = None):
         self.spark = spark
         self.raw = AppendTable(spark, f"{root}/raw", RAW_ROWS_SCHEMA, seed=raw_seed)
         self.rejected = AppendTable(spark, f"{root}/rejected", REJECTED_SCHEMA)
+        self.handled = AppendTable(spark, f"{root}/handled", spec.HANDLED_SCHEMA)
 
-    def run(self, files: DataFrame, clock: dt.datetime, run_id: str) -> bool:
+    def run(self, files: DataFrame, clock: dt.datetime) -> bool:
         """Load pending files; returns False when nothing was pending (the run is skipped)."""
-        pending = landing.pending_files(files, self.raw.read())
+        unseen = join_small(files, self.handled.read(), ["path", "modified_ts"], "left_anti")
+        pending = landing.pending_files(unseen, self.raw.read())
         decoded = materialize(landing.decoded_files(pending))
         if decoded.limit(1).count() == 0:
             return False
         rows = scd2.enforce_raw_constraints(landing.documents_of(decoded, F.lit(clock)))
-        self.rejected.append(landing.rejected_files(decoded), source=run_id)
-        self.raw.append(rows, source=run_id)
+        self.raw.append(rows)
+        self.rejected.append(landing.rejected_files(decoded))
+        self.handled.append(decoded.select("path", "modified_ts"))
         return True
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str, clock: dt.datetime = DEFAULT_RUN_CLOCK) -> DataFrame:
     """RAW rows of every accepted landed file, loaded into a fresh RAW table."""
     job = IngestRun(spark, fresh_work_dir(spark, "ingest"))
-    job.run(_files(spark, data_dir), clock, run_id="ingest")
+    job.run(_files(spark, data_dir), clock)
     return job.raw.read()
 
 
@@ -101,7 +104,7 @@ def refresh_ingest(spark: SparkSession, data_dir: str, clock: dt.datetime = DEFA
     """Rows loaded for landed files whose name does not occur in the existing RAW table."""
     raw = read_table(spark, data_dir, "raw_forecasts")
     job = IngestRun(spark, fresh_work_dir(spark, "refresh"), raw_seed=raw.select("filename", "src_json", "created_ts"))
-    job.run(_files(spark, data_dir), clock, run_id="refresh")
+    job.run(_files(spark, data_dir), clock)
     return job.raw.read().where(F.col("doc_index").isNotNull())
 
 

@@ -181,3 +181,6 @@ REJECTED_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
+
+# Files that an ingest has judged, whatever came of it.
+HANDLED_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_ts", T.TimestampType())])

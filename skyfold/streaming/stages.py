@@ -38,6 +38,10 @@ from skyfold.sources.store import AppendTable, HistoryTable
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# Spark's file streams pass over files much older than the newest one seen, by a week unless
+# told otherwise. Late files must load too, so the limit lies beyond any delay.
+MAX_FILE_AGE = "36500d"
+
 log = logging.getLogger(__name__)
 
 
@@ -66,7 +70,7 @@ def change_stream(spark: SparkSession, source_path: str, schema, sink: str, chec
     The sink is a Parquet folder written by Spark's file sink, whose log makes each
     micro-batch visible exactly once; rows carry ``action = 'INSERT'``.
     """
-    stream = spark.readStream.schema(schema).parquet(source_path).withColumn("action", F.lit("INSERT"))
+    stream = spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(schema).parquet(source_path).withColumn("action", F.lit("INSERT"))
     query = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -93,6 +97,7 @@ def ingest_files_stream(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(landing_root)
     )
 
@@ -150,7 +155,7 @@ class RawToFlat:
         self.batches += 1
 
     def run(self) -> None:
-        stream = self.spark.readStream.schema(spec.RAW_SCHEMA).parquet(self.raw.stream_path())
+        stream = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(spec.RAW_SCHEMA).parquet(self.raw.stream_path())
         run_available(stream, lambda df, i: self._process(df, f"s{i}"), self.checkpoint)
         if self.batches == 0 and self.flat.queue(spec.RAW_SCHEMA).limit(1).count():
             self._process(None, f"retry-{uuid.uuid4().hex[:8]}")
@@ -215,7 +220,7 @@ class FlatToHistory:
             log.error("FLAT -> HISTORY batch %s parked: %s", source, message)
 
     def run(self) -> None:
-        stream = self.spark.readStream.schema(spec.FLAT_SCHEMA).parquet(self.flat.stream_path())
+        stream = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(spec.FLAT_SCHEMA).parquet(self.flat.stream_path())
         run_available(stream, lambda df, i: self._process(df, f"s{i}"), self.checkpoint)
         if self.batches == 0 and self.history.queue().limit(1).count():
             empty = self.spark.createDataFrame([], spec.FLAT_SCHEMA)
