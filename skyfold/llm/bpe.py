@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfold.llm.memory import frees_memory
+
 #: Splits text into pre-tokens; published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pre-token that begins so close to a chunk's end may depend on what follows ('re, 've).
@@ -47,6 +49,7 @@ def encode_texts(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the last column, ``text``, by ``token_ids``. Strings of special tokens are plain text."""
     *kept, text = rows.schema.fields
 
+    @frees_memory
     def run(batches):
         encode = vocabulary.encoding().encode_ordinary
         for batch in batches:
@@ -88,6 +91,7 @@ def boundaries(text: str, final: bool) -> list[int]:
 def encode_long(rows: DataFrame, vocabulary: Vocabulary, chunk: int, overlap: int) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def cut(batches):
         for batch in batches:
             for key, doc_id, text in zip(*batch.columns):
@@ -104,6 +108,7 @@ def encode_long(rows: DataFrame, vocabulary: Vocabulary, chunk: int, overlap: in
                         ["key", "doc_id", "k", "final", "text"],
                     )
 
+    @frees_memory
     def pretokenise(batches):
         for batch in batches:
             heads, tails = [], []
@@ -147,6 +152,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``decoded``, the bytes that the ids stand for, joined."""
     id_type = encoded.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def run(batches):
         decode = vocabulary.encoding().decode_bytes
         for batch in batches:

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.joins import materialize
+from skyfold.llm.memory import frees_memory
 from skyfold.llm.text import covered, word_hashes, word_spans
 
 #: After lower-casing: digits, a-z and everything beyond ASCII.
 IN_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 #: Bytes of text that one suffix array covers, and of benchmark text that a task holds at once.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 32 << 20
 SYMBOL = 4
 
@@ -172,6 +173,7 @@ def search_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 13) ->
     for k, items in enumerate(benchmark_blocks(benchmark)):
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, width))
 
+        @frees_memory
         def run(batches, index=index, later=k > 0):
             for batch in batches:
                 texts = batch.column(0).field(place).cast(pa.binary()).fill_null(b"")

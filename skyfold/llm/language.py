@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.llm.lattice import MARK, Lattice, fit, read_pieces, word_table
+from skyfold.llm.memory import frees_memory
 from skyfold.llm.text import utf8
 
 UNKNOWN = "und"
@@ -51,6 +52,7 @@ def identify_languages(docs: DataFrame, held_out: Column, model_file: str, most_
         log_probs = np.zeros((len(pieces), 1))
     shared = spark.sparkContext.broadcast((Lattice(pieces), log_probs))
 
+    @frees_memory
     def predict(batches):
         lattice, log_probs = shared.value
         for batch in batches:

@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.llm.memory import frees_memory
 from skyfold.llm.text import ODD
 
 #: Begins every word, as in the vocabulary (where it is written U+2581).
@@ -153,6 +154,7 @@ def fit(words: DataFrame, models: int, pieces: list[bytes], guess: np.ndarray, r
     log_probs = np.log(np.repeat(guess[:, None], models, axis=1))
     for _ in range(rounds):
 
+        @frees_memory
         def count(batches, log_probs=log_probs):
             counts = np.zeros(log_probs.shape)
             for batch in batches:

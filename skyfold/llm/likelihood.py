@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.lattice import END, MARK, Lattice, fit, read_pieces, word_table
+from skyfold.llm.memory import frees_memory
 from skyfold.llm.storage import stored
 from skyfold.llm.text import utf8
 
@@ -28,6 +29,7 @@ def tokenised_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def tokenise(batches):
         block = TaskContext.get().partitionId() << 33
         for batch in batches:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.joins import materialize
+from skyfold.llm.memory import frees_memory, small_batches
 from skyfold.llm.text import covered, utf8, window_hashes, window_minima
 
 SPACES = b" \t\n\r\x0b\x0c"
@@ -33,6 +34,7 @@ def fingerprints(docs: DataFrame, run: int) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def pick(batches):
         for batch in batches:
             rows, picks, starts, windows = [], [], [], []
@@ -89,8 +91,9 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     names = docs.columns
     place = names.index("text")
 
+    @frees_memory
     def cut(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, texts = [], []
             for row, (text, starts) in enumerate(zip(batch.column(0).field(place), batch.column(1))):
                 text = text.as_py()

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfold.llm.memory import frees_memory
 from skyfold.llm.storage import stored
 from skyfold.llm.text import utf8, window_hashes, window_minima, word_hashes, word_spans
 
@@ -34,6 +35,7 @@ def sparse_suffixes(docs: DataFrame, least_words: int) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def pick(batches):
         for batch in batches:
             sizes, places, prefixes = [], [], []
@@ -144,6 +146,7 @@ def windows_around(docs: DataFrame, places: DataFrame, size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), utf8("text").alias("text"))
     same = texts["id"].eqNullSafe(places["doc_id"]) & (texts["hash"] == places["text_hash"])
 
+    @frees_memory
     def extend(batches):
         for batch in batches:
             for row in range(batch.num_rows):

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.llm.memory import frees_memory, small_batches
 from skyfold.llm.text import covered, repeated_windows, utf8
 
 SPACES = b" \t\n\r\x0b\x0c"
@@ -100,9 +101,10 @@ def measure_quality(docs: DataFrame, rules: CompressionRules = CompressionRules(
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = [part.split()[0] for part in MEASURES.split(", ")]
 
+    @frees_memory
     def run(batches):
         compress = zstandard.ZstdCompressor(level=rules.level).compress
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [measure(text.as_py(), rules, compress) for text in batch.column(1)]
             columns = [pa.array(c) for c in zip(*rows)] if rows else []
             if rows:
@@ -118,9 +120,10 @@ def keep_good_documents(docs: DataFrame, rules: CompressionRules = CompressionRu
     """The rows of ``docs`` whose text passes the quality rules, with all their columns."""
     place = docs.columns.index("text")
 
+    @frees_memory
     def run(batches):
         compress = zstandard.ZstdCompressor(level=rules.level).compress
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = (text.as_py() or "" for text in batch.column(place))
             yield batch.filter(pa.array([measure(t.encode(), rules, compress)[6] for t in texts], pa.bool_()))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.joins import join_small, materialize
 from skyfold.llm.components import connected_components
+from skyfold.llm.memory import frees_memory
 from skyfold.llm.text import utf8
 
 BITS = 64
@@ -50,6 +51,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (64 bits as a long) of every document."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    @frees_memory
     def run(batches):
         for batch in batches:
             found = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], np.uint64)
