@@ -1,5 +1,6 @@
-"""Command line: run the daily load over a landing folder, or any job over a folder of tables.
+"""Command line: fetch forecasts, run the daily load over a landing folder, or any job over a folder of tables.
 
+    python -m skyfold fetch --places FILE --url URL --landing DIR [--header NAME=VALUE] [--clock ISO-TIME]
     python -m skyfold load --landing DIR --root DIR [--history DIR] [--clock ISO-TIME]
     python -m skyfold job NAME --data DIR [--out DIR]
 """
@@ -41,6 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--root", required=True, help="folder of the RAW, FLAT and HISTORY tables")
     load.add_argument("--history", help="Parquet HISTORY to start from (first run only)")
     load.add_argument("--clock", help="run time, ISO format (default: now, UTC)")
+    fetch = sub.add_parser("fetch", help="fetch the forecast of every active place into the landing folder")
+    fetch.add_argument("--places", required=True, help="Parquet table of places")
+    fetch.add_argument("--url", required=True, help="address of the forecast service")
+    fetch.add_argument("--header", action="append", default=[], help="NAME=VALUE, sent with each request")
+    fetch.add_argument("--landing", required=True, help="landing folder for the JSON files")
+    fetch.add_argument("--clock", help="run time, ISO format (default: now, UTC)")
     job = sub.add_parser("job", help="run one job over a folder of tables")
     job.add_argument("name")
     job.add_argument("--data", required=True, help="folder holding <table>.parquet files")
@@ -48,6 +55,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"skyfold-{args.command}")
+    if args.command == "fetch":
+        from skyfold.sources.fetch import fetch_places, http_transport
+
+        transport = http_transport(args.url, dict(h.split("=", 1) for h in args.header))
+        outcomes = fetch_places(spark.read.parquet(args.places), _clock(args.clock), transport, args.landing)
+        counts = {r["status"]: r["count"] for r in outcomes.groupBy("status").count().collect()}
+        print(f"fetched: {counts.get('Success', 0)}, failed: {counts.get('Failure', 0)}")
+        return 0
     if args.command == "load":
         from skyfold.plans.streams import ForecastLoad
         from skyfold.sources import landing

@@ -10,6 +10,7 @@ place and date never replaces the first.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 
 from skyfold.functions import casts
 from skyfold.functions import jsontext as J
+from skyfold.functions.joins import materialize
 from skyfold.sources.files import write_files
 
 SUCCESS_MESSAGE = " forecast details stored in S3 bucket successfully"
 
-RESPONSE_SCHEMA = "request_id long, status_code int, error string, body string"
-
 
 def plan_requests(places: DataFrame, run_ts) -> DataFrame:
     """One request per active place: its query text as stored, one day, the day after the run."""
@@ -36,29 +36,44 @@ def plan_requests(places: DataFrame, run_ts) -> DataFrame:
     )
 
 
-def fetch(requests: DataFrame, transport: Callable[[str, str, str], tuple[int | None, str | None, str | None]]) -> DataFrame:
-    """Call the service for every request, spread over the cluster's tasks.
+def with_response_ids(requests: DataFrame, run_ts) -> DataFrame:
+    """Add ``response_id``: the same for the same place and run, another for any other."""
+    run = F.unix_micros(F.lit(run_ts).cast("timestamp"))
+    return requests.withColumn("response_id", F.shiftrightunsigned(F.xxhash64("place_id", run), 1))
+
+
+def fetch(
+    requests: DataFrame,
+    transport: Callable[[str, str, str], tuple[int | None, str | None, str | None]],
+    tasks: int = 32,
+) -> DataFrame:
+    """Send every request and return it with its response, as ``api_responses`` records them.
 
-    ``transport(q, days, dt)`` returns ``(status_code, body, error)`` and must not raise;
-    it is injected so that the job can be run against a stub. Rows are
-    ``(request_id, status_code, error, body)``; store them once before using them twice,
-    or the requests are sent again.
+    ``requests`` has ``response_id, place_id, q, days, dt``. They are dealt over ``tasks``
+    tasks, so at most that many are sent at a time. ``transport(q, days, dt)`` returns
+    ``(status_code, body, error)``; what it raises becomes the error. Store the result once
+    before using it twice, or the requests are sent again.
     """
 
     def call(batches):
         for pdf in batches:
             out = []
-            for rid, q, days, day in zip(pdf["request_id"], pdf["q"], pdf["days"], pdf["dt"]):
+            for q, days, day in zip(pdf["q"], pdf["days"], pdf["dt"]):
+                sent = time.time_ns() // 1000
                 try:
                     status, body, error = transport(q, days, day)
                 except Exception as err:
                     status, body, error = None, None, f"{type(err).__name__}: {err}"
-                out.append((rid, status, error, body))
-            yield pd.DataFrame(out, columns=["request_id", "status_code", "error", "body"]).astype(
-                {"status_code": "Int32"}
-            )
-
-    return requests.select("request_id", "q", "days", "dt").mapInPandas(call, RESPONSE_SCHEMA)
+                out.append((sent, status, error, body))
+            answers = pd.DataFrame(out, columns=["sent", "status_code", "error", "body"], index=pdf.index)
+            yield pdf.join(answers.astype({"sent": "int64", "status_code": "Int32"}))
+
+    asked = requests.select("response_id", "place_id", "q", "days", "dt").repartition(tasks)
+    schema = "response_id long, place_id long, q string, days string, dt string, sent long, status_code int, error string, body string"
+    return asked.mapInPandas(call, schema).select(
+        "response_id", "place_id", "q", "days", "dt",
+        F.timestamp_micros("sent").alias("requested_ts"), "status_code", "error", "body",
+    )
 
 
 def http_transport(url: str, headers: dict[str, str], timeout: float = 30.0):
@@ -139,6 +154,17 @@ def land(responses: DataFrame, landing_root: str) -> int:
     return write_files(successful_documents(responses), landing_root).count()
 
 
+def fetch_places(places: DataFrame, run_ts, transport, landing_root: str, tasks: int = 32) -> DataFrame:
+    """Fetch the forecast of every active place, land the successes, and return each request's outcome.
+
+    Every request is sent once: the responses are stored before they are judged and landed.
+    """
+    requests = with_response_ids(plan_requests(places, run_ts), run_ts)
+    responses = materialize(fetch(requests, transport, tasks))
+    land(responses, landing_root)
+    return outcomes(responses, with_names=True)
+
+
 def json_normalize(responses: DataFrame) -> DataFrame:
     """Per non-NULL body: whether it is exactly one JSON value, and that value as compact JSON."""
     return responses.where(F.col("body").isNotNull()).select(
