@@ -1,9 +1,8 @@
 """Joins against a key set whose size is checked before it is broadcast.
 
 Key sets here (locations of a batch, batch dates) are small in practice but grow with
-the data. The planner's size estimate is checked first: for the filters, aggregations and
-windows these key sets are built from it is an upper bound, so a small estimate allows a
-broadcast at no cost. Otherwise the key set is stored once in the checkpoint folder,
+the data. The planner's size estimate is checked first. It comes from the size of compressed
+files, so the rows can take several times as much; the limit for it leaves room for that. Otherwise the key set is stored once in the checkpoint folder,
 counted, and broadcast only under a row limit; above it the join falls back to a shuffle
 join, where adaptive execution splits skewed keys.
 """

@@ -64,9 +64,9 @@ def expire(history: DataFrame, keys: DataFrame, clock: Column, day: Column) -> D
         *spec.LOCATION_KEY, F.lit(0).alias("_hit_seq"), clock.cast("timestamp").alias("_hit_clock"),
         day.cast("date").alias("_hit_day"),
     )
-    cur, rest = split_current(history)
-    expired = join_small(cur, marked, spec.LOCATION_KEY, "left").select(*_expired_by("_hit_seq", "_hit_day", "_hit_clock"))
-    return expired.unionByName(rest.select(*spec.HISTORY_COLUMNS))
+    matched = join_small(as_history(history), marked, spec.LOCATION_KEY, "left")
+    hit = matched.withColumn("_hit_seq", F.when(is_current(), F.col("_hit_seq")))
+    return hit.select(*_expired_by("_hit_seq", "_hit_day", "_hit_clock"))
 
 
 def match_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
@@ -82,32 +82,19 @@ def match_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
 class ReplayResult:
     """Outcome of applying ordered batches to HISTORY.
 
-    ``expired`` holds the formerly current rows the batches expired, ``current`` every row
-    current afterwards, ``closed`` the batch rows already superseded by a later batch of
-    the same run, and ``parked`` the FLAT rows of the first failing batch and of every
-    batch after it (they wait in the retry queue). ``failed_seq`` is that batch, or None.
+    ``rows`` holds every row that was current before, expired or not, and every row the
+    batches added, some of them superseded by a later batch of the same run. ``parked``
+    holds the FLAT rows of the first failing batch and of every batch after it (they wait in
+    the retry queue). ``failed_seq`` is that batch, or None.
     """
 
-    expired: DataFrame
-    current: DataFrame
-    closed: DataFrame
+    rows: DataFrame
     parked: DataFrame
     failed_seq: object
-    unchanged_current: DataFrame
     applied_any: bool = True
     dropped: int = 0
     empty: bool = False
 
-    def history(self, others: DataFrame) -> DataFrame:
-        """Full HISTORY after the batches, given the rows that were not current before."""
-        return (
-            as_history(others)
-            .unionByName(self.expired)
-            .unionByName(self.unchanged_current)
-            .unionByName(self.closed)
-            .unionByName(self.current)
-        )
-
 
 def batch_stats(work: DataFrame):
     """(first batch, first failing batch or None, dropped rows) of tagged work, in one aggregate.
@@ -128,6 +115,11 @@ def first_failing_batch(work: DataFrame):
     return batch_stats(work)[1]
 
 
+def parked_rows(work: DataFrame, failed_seq) -> DataFrame:
+    """The rows of the failing batch and of every later one; none if no batch fails."""
+    return work.where(F.lit(False) if failed_seq is None else F.col(SEQ) >= F.lit(failed_seq))
+
+
 def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResult:
     """Apply batches of FLAT rows to the current HISTORY rows, in batch order.
 
@@ -138,7 +130,7 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
     """
     first_seq, failed, dropped = batch_stats(work)
     applied = work if failed is None else work.where(F.col(SEQ) < F.lit(failed))
-    parked = work.where(F.lit(False)) if failed is None else work.where(F.col(SEQ) >= F.lit(failed))
+    parked = parked_rows(work, failed)
 
     rows = conform.require_not_null(applied).select(
         *conform.typed_columns(zone),
@@ -163,17 +155,12 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
         F.col(f"_f.{CLOCK}").alias("_next_clock"),
     )
 
-    new_rows = join_small(rows, following, spec.LOCATION_KEY + [SEQ], "inner")
-    new_out = new_rows.select(*_expired_by("_next_seq", "_next_day", "_next_clock"), "_next_seq")
-    old = join_small(as_history(current), first, spec.LOCATION_KEY, "left")
-    old_out = old.select(*_expired_by("_next_seq", "_next_day", "_next_clock"), "_next_seq")
+    following_batch = _expired_by("_next_seq", "_next_day", "_next_clock")
+    added = join_small(rows, following, spec.LOCATION_KEY + [SEQ], "inner").select(*following_batch)
+    before = join_small(as_history(current), first, spec.LOCATION_KEY, "left").select(*following_batch)
 
-    hit = F.col("_next_seq").isNotNull()
     return ReplayResult(
-        expired=old_out.where(hit).drop("_next_seq"),
-        unchanged_current=old_out.where(~hit).drop("_next_seq"),
-        closed=new_out.where(hit).drop("_next_seq"),
-        current=new_out.where(~hit).drop("_next_seq"),
+        rows=before.unionByName(added),
         parked=as_flat(parked),
         failed_seq=failed,
         applied_any=first_seq is not None and (failed is None or failed > first_seq),
@@ -220,7 +207,7 @@ def apply_batches(history: DataFrame, work: DataFrame, zone: str = "UTC") -> tup
     """HISTORY after applying the tagged batches of ``work``, and the replay details."""
     cur, others = split_current(history)
     result = replay(cur, work, zone)
-    return result.history(others), result
+    return as_history(others).unionByName(result.rows), result
 
 
 def version_timeline(history: DataFrame) -> DataFrame:

@@ -198,8 +198,7 @@ def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """FLAT rows left in the retry queue after replaying every daily batch."""
     flat = _flat(spark, data_dir)
     work = scd2.daily_batches(flat, DAILY_BATCH_TIME, queue=read_table(spark, data_dir, "flat_rerun"))
-    _, result = scd2.apply_batches(_history(spark, data_dir), work)
-    return result.parked
+    return scd2.parked_rows(work, scd2.first_failing_batch(work)).select(*spec.FLAT_COLUMNS)
 
 
 def queue_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Jobs that store intermediate tables, stream checkpoints or landed files put them under
 the cluster's shared checkpoint folder (``spark.checkpoint.dir``). Only when a session
-has none, as in local tests, is a fresh folder created and registered.
+has none and runs on this machine alone, as in tests, is a fresh folder created and
+registered; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -48,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="skyfold-checkpoints-")
     sc.setCheckpointDir(configured)

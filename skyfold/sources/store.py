@@ -167,10 +167,14 @@ class HistoryTable:
         """Store an existing HISTORY as the first batch: its current rows as the current
         set, every other row as expired. Later runs no longer need the seed."""
         pending, staging = self.log.begin("seed")
-        state = F.when(F.coalesce(scd2.is_current(), F.lit(False)), "current").otherwise("expired")
-        as_history(seed).withColumn("state", state).write.mode("errorifexists").partitionBy("state").parquet(staging)
+        self._write(as_history(seed), staging)
         self.log.commit(pending, staging, "a")
 
+    def _write(self, rows: DataFrame, staging: str) -> None:
+        """Store HISTORY rows in one write, split into the current set and the rest."""
+        state = F.when(F.coalesce(scd2.is_current(), F.lit(False)), "current").otherwise("expired")
+        rows.withColumn("state", state).write.mode("errorifexists").partitionBy("state").parquet(staging)
+
     def _read(self, paths: list[str], schema) -> DataFrame:
         paths = [p for p in paths if fs.exists(self.spark, p)]
         if not paths:
@@ -218,13 +222,8 @@ class HistoryTable:
             return result
         flags = ""
         if result.applied_any or result.failed_seq is None:
-            # Both parts in one write, so the replay's joins run once; NOT NULL rules are
-            # enforced inside that write.
-            parts = scd2.enforce_history_constraints(
-                result.expired.unionByName(result.closed).withColumn("state", F.lit("expired"))
-                .unionByName(result.unchanged_current.unionByName(result.current).withColumn("state", F.lit("current")))
-            )
-            parts.write.mode("errorifexists").partitionBy("state").parquet(staging)
+            # NOT NULL rules are enforced inside the write.
+            self._write(scd2.enforce_history_constraints(result.rows), staging)
             flags += "a"
         if result.failed_seq is not None:
             result.parked.write.mode("errorifexists").parquet(f"{staging}/_queue")

@@ -235,7 +235,8 @@ def _describe_failure(work: DataFrame, failed_seq) -> str:
 
     batch = work.where(F.col(scd2.SEQ) == F.lit(failed_seq))
     bad = conform.uncastable_values(batch).limit(1).collect()
+    day = batch.agg(F.min(scd2.DAY)).first()[0]
     if not bad:
-        return f"batch {failed_seq} failed"
+        return f"batch of {day} failed"
     r = bad[0]
-    return f"batch {failed_seq}: column {r['column_name']} holds uncastable text {r['text']!r} in file {r['filename']}"
+    return f"batch of {day}: column {r['column_name']} holds uncastable text {r['text']!r} in file {r['filename']}"
