@@ -2,6 +2,9 @@
 
     python -m skyfold fetch --places FILE --url URL --landing DIR [--header NAME=VALUE] [--clock ISO-TIME]
     python -m skyfold load --landing DIR --root DIR [--history DIR] [--clock ISO-TIME]
+        [--only ingest|flatten|version]
+    python -m skyfold repair --root DIR [--corrections FILE]
+    python -m skyfold rollback --root DIR --before ISO-TIME
     python -m skyfold job NAME --data DIR [--out DIR]
 """
 
@@ -42,6 +45,16 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--root", required=True, help="folder of the RAW, FLAT and HISTORY tables")
     load.add_argument("--history", help="Parquet HISTORY to start from (first run only)")
     load.add_argument("--clock", help="run time, ISO format (default: now, UTC)")
+    load.add_argument("--only", choices=["ingest", "flatten", "version"], help="run one step alone")
+    repair = sub.add_parser("repair", help="correct parked values, so that the next load takes them in")
+    repair.add_argument("--root", required=True, help="folder of the RAW, FLAT and HISTORY tables")
+    repair.add_argument(
+        "--corrections",
+        help="CSV with load_date, filename, column_name, text, value; without it uncastable values become NULL",
+    )
+    rollback = sub.add_parser("rollback", help="undo the loads of HISTORY since a time")
+    rollback.add_argument("--root", required=True, help="folder of the RAW, FLAT and HISTORY tables")
+    rollback.add_argument("--before", required=True, help="loads made at or after this time are undone, ISO format")
     fetch = sub.add_parser("fetch", help="fetch the forecast of every active place into the landing folder")
     fetch.add_argument("--places", required=True, help="Parquet table of places")
     fetch.add_argument("--url", required=True, help="address of the forecast service")
@@ -64,16 +77,29 @@ def main(argv: list[str] | None = None) -> int:
         print(f"fetched: {counts.get('Success', 0)}, failed: {counts.get('Failure', 0)}")
         return 0
     if args.command == "load":
-        from skyfold.plans.streams import ForecastLoad
+        from skyfold.plans.streams import STEPS, ForecastLoad
         from skyfold.sources import landing
 
         seed = spark.read.parquet(args.history) if args.history else None
         run = ForecastLoad(spark, args.root, seed)
-        history = run.run(landing.inventory_from_folder(spark, args.landing), _clock(args.clock))
+        steps = [args.only] if args.only else STEPS
+        history = run.run(landing.inventory_from_folder(spark, args.landing), _clock(args.clock), steps)
         print(f"HISTORY rows: {history.count()}")
         for failure in run.failures:
             print(f"parked for retry: {failure}", file=sys.stderr)
         return 1 if run.failures else 0
+    if args.command in ("repair", "rollback"):
+        from skyfold.sources.store import HistoryTable
+
+        table = HistoryTable(spark, f"{args.root}/history")
+        if args.command == "rollback":
+            table.rollback(_clock(args.before))
+            print(f"HISTORY rows: {table.read().count()}")
+            return 0
+        columns = "load_date date, filename string, column_name string, text string, value string"
+        given = spark.read.csv(args.corrections, header=True, schema=columns) if args.corrections else None
+        table.correct_queue(given).show(1000, truncate=False)
+        return 0
     jobs = _jobs()
     if args.name not in jobs:
         print(f"unknown job {args.name!r}; jobs: {', '.join(sorted(jobs))}", file=sys.stderr)

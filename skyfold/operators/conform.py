@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from skyfold import spec
 from skyfold.functions import casts
+from skyfold.functions.joins import join_small, materialize
 
 LOAD_DATE = "load_date"
 
@@ -121,6 +122,25 @@ def uncastable_values(flat: DataFrame) -> DataFrame:
     )
 
 
+def correct(flat: DataFrame, corrections: DataFrame) -> DataFrame:
+    """FLAT rows with single values replaced.
+
+    ``corrections`` has ``load_date, filename, column_name, text`` and ``value``; where a file of that
+    date has the text in that column, the value takes its place.
+    """
+    place = lambda column, text: F.concat_ws(":", column, text)
+    entry = F.struct(place(F.col("column_name"), F.col("text")), "value")
+    by_file = corrections.groupBy(LOAD_DATE, "filename").agg(F.map_from_entries(F.collect_set(entry)).alias("_new"))
+    rows = join_small(with_load_date(flat), by_file, [LOAD_DATE, "filename"], "left")
+
+    def corrected(name: str) -> Column:
+        here = place(F.lit(name), F.col(name))
+        found = F.col(name).isNotNull() & F.map_contains_key("_new", here)
+        return F.when(found, F.element_at("_new", here)).otherwise(F.col(name)).alias(name)
+
+    return rows.select(*[corrected(c) if c in CHECKED_COLUMNS else F.col(c) for c in spec.FLAT_COLUMNS])
+
+
 def time_casts(flat: DataFrame, zone: str = "America/Los_Angeles") -> DataFrame:
     """Each distinct hour text with its validity, date, UTC instant and instant in ``zone``."""
     texts = flat.select(F.col("time").alias("time_text")).where(F.col("time_text").isNotNull()).distinct()
@@ -185,8 +205,6 @@ def rank_sorted_keys(keys: DataFrame) -> DataFrame:
     """Attach ``pos`` (1 + count of earlier rows) to counted, distinct sort keys."""
     spark = keys.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from skyfold.functions.joins import materialize
-
     parted = materialize(
         keys.repartitionByRange(n_parts, *_sort_order())
         .sortWithinPartitions(*_sort_order())

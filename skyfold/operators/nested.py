@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold import spec
+from skyfold.functions import documents
 from skyfold.functions import jsontext as J
 
 DAYS_PATH = "$.forecast.forecastday"
@@ -50,6 +51,11 @@ def _all_hours(days: Column) -> Column:
     return F.flatten(F.transform(days, lambda d: F.coalesce(_hours_of_day(d), empty)))
 
 
+def all_hours(doc: Column) -> Column:
+    """Hour elements of all days of a parsed document, in order; NULL when there are no days."""
+    return _all_hours(_days(doc))
+
+
 def _text_struct(names: list[str]) -> str:
     return "struct<%s>" % ",".join(f"`{n}`:string" for n in names)
 
@@ -280,3 +286,24 @@ def document_profile(raw: DataFrame) -> DataFrame:
         flat_rows.cast("int").alias("flat_rows"),
         kept_rows.cast("int").alias("kept_rows"),
     )
+
+
+USED_PATHS = (
+    [f"$.location.{member}" for _, member in spec.LOCATION_FIELDS]
+    + [f"$.forecast.forecastday[].astro.{f}" for f in spec.ASTRO_FIELDS]
+    + [f"$.forecast.forecastday[].hour[].{f}" for f in spec.HOUR_FIELDS]
+)
+
+
+def document_schema(raw: DataFrame) -> DataFrame:
+    """Each path and JSON type found in the documents: in how many, since when, and whether FLAT uses it.
+
+    Text that isn't one JSON value, or is nested too deeply to be loaded, gives nothing.
+    """
+    found = raw.select("created_ts", F.explode(documents.typed_paths(F.col("src_json"))).alias("_found"))
+    return (
+        found.groupBy("_found")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("created_ts").alias("first_seen"), F.max("created_ts").alias("last_seen"))
+        .select(F.col("_found.path").alias("path"), F.col("_found.type").alias("type"), "documents", "first_seen", "last_seen")
+        .withColumn("used", F.col("path").isin(USED_PATHS))
+    )

@@ -16,6 +16,7 @@ check, so the rows themselves never shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,29 +91,60 @@ class ReplayResult:
 
     rows: DataFrame
     parked: DataFrame
-    failed_seq: object
-    applied_any: bool = True
-    dropped: int = 0
-    empty: bool = False
+    failed_seq: int | None
 
 
-def batch_stats(work: DataFrame):
-    """(first batch, first failing batch or None, dropped rows) of tagged work, in one aggregate.
+@dataclass(frozen=True)
+class Batch:
+    seq: int
+    day: dt.date
+    kept: int
+    dropped: int
+    fails: bool
+
+
+@dataclass(frozen=True)
+class LoadResult:
+    """The batches of a run in order: how many rows each keeps and drops, and which fails first."""
+
+    batches: list[Batch]
+
+    @property
+    def failed_seq(self) -> int | None:
+        return next((b.seq for b in self.batches if b.fails), None)
+
+    @property
+    def applied(self) -> list[Batch]:
+        """The batches before the first failing one."""
+        failed = self.failed_seq
+        return [b for b in self.batches if failed is None or b.seq < failed]
+
+    @property
+    def dropped(self) -> int:
+        return sum(b.dropped for b in self.applied)
+
+
+def judge_batches(work: DataFrame) -> LoadResult:
+    """Count the rows of each batch (one per load date) and see whether it fails.
 
     A batch fails when a kept row holds an uncastable value; dropped rows lack a required field.
     """
     kept = conform.kept(work)
-    row = work.agg(
-        F.min(SEQ).alias("first"),
-        F.min(F.when(kept & conform.uncastable_flag(work), F.col(SEQ))).alias("failed"),
-        F.count_if(~kept).alias("dropped"),
-    ).collect()[0]
-    return row["first"], row["failed"], row["dropped"]
+    rows = work.groupBy(SEQ).agg(
+        F.min(DAY).alias("day"), F.count_if(kept).alias("kept"), F.count_if(~kept).alias("dropped"),
+        F.coalesce(F.bool_or(kept & conform.uncastable_flag(work)), F.lit(False)).alias("fails"),
+    ).collect()
+    return LoadResult(sorted((Batch(*r) for r in rows), key=lambda b: b.seq))
 
 
 def first_failing_batch(work: DataFrame):
     """The smallest batch sequence holding a kept row with an uncastable value, or None."""
-    return batch_stats(work)[1]
+    return judge_batches(work).failed_seq
+
+
+def applied_rows(work: DataFrame, failed_seq) -> DataFrame:
+    """The rows of the batches before the failing one; all if no batch fails."""
+    return work if failed_seq is None else work.where(F.col(SEQ) < F.lit(failed_seq))
 
 
 def parked_rows(work: DataFrame, failed_seq) -> DataFrame:
@@ -120,6 +152,48 @@ def parked_rows(work: DataFrame, failed_seq) -> DataFrame:
     return work.where(F.lit(False) if failed_seq is None else F.col(SEQ) >= F.lit(failed_seq))
 
 
+def new_versions(work: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Kept FLAT rows of tagged batches as current HISTORY rows, with their batch."""
+    return conform.require_not_null(work).select(
+        *conform.typed_columns(zone), *conform.stamp_columns(F.col(CLOCK), F.col(DAY)), SEQ
+    )
+
+
+def expire_by_later_loads(rows: DataFrame, load: str) -> DataFrame:
+    """HISTORY from the rows that each load stored, ``load`` naming and ordering the loads.
+
+    A current row is expired by the next load that has its location. Only the loads of each
+    location are compared; the rows meet the result in one join.
+    """
+    loads = rows.where(is_current()).groupBy(*spec.LOCATION_KEY, load).agg(
+        F.min("dw_first_effective_dt").alias("day"), F.min("dw_create_ts").alias("clock")
+    )
+    w = Window.partitionBy(*spec.LOCATION_KEY).orderBy(load)
+    replaced = loads.select(
+        *spec.LOCATION_KEY, load, F.lead("day").over(w).alias("_next_day"), F.lead("clock").over(w).alias("_next_clock")
+    ).where("_next_day is not null")
+    matched = join_small(rows, replaced, [*spec.LOCATION_KEY, load], "left")
+    hit = matched.withColumn("_hit", F.when(is_current(), F.col("_next_day")))
+    return hit.select(*_expired_by("_hit", "_next_day", "_next_clock"))
+
+
+def undo_loads(history: DataFrame, before) -> DataFrame:
+    """HISTORY without the loads made at or after the instant ``before``.
+
+    Their rows go, and the rows that they had expired are current again.
+    """
+    instant = F.lit(before).cast("timestamp")
+    reopen = F.coalesce(F.col("dw_last_update_ts") >= instant, F.lit(False))
+    opened = {
+        "dw_last_update_ts": F.lit(None),
+        "dw_last_effective_dt": F.lit(spec.OPEN_END_DATE).cast("date"),
+        "dw_current_version_ind": F.lit(True),
+        "dw_logical_delete_ind": F.lit(False),
+    }
+    kept = as_history(history).where(F.coalesce(F.col("dw_create_ts") < instant, F.lit(True)))
+    return kept.select(*[F.when(reopen, opened[c]).otherwise(F.col(c)).alias(c) if c in opened else c for c in kept.columns])
+
+
 def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResult:
     """Apply batches of FLAT rows to the current HISTORY rows, in batch order.
 
@@ -128,15 +202,9 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
     parked with everything after it, because parked rows join the next batch, which
     therefore fails too, and so on.
     """
-    first_seq, failed, dropped = batch_stats(work)
-    applied = work if failed is None else work.where(F.col(SEQ) < F.lit(failed))
-    parked = parked_rows(work, failed)
-
-    rows = conform.require_not_null(applied).select(
-        *conform.typed_columns(zone),
-        *conform.stamp_columns(F.col(CLOCK), F.col(DAY)),
-        SEQ,
-    )
+    failed = first_failing_batch(work)
+    applied = applied_rows(work, failed)
+    rows = new_versions(applied, zone)
     # Locations by batch: small (locations x batches); stored once, both key sets below
     # derive from it without another pass over the work set.
     batches = materialize(conform.require_not_null(applied).select(*spec.LOCATION_KEY, SEQ, DAY, CLOCK).distinct())
@@ -161,11 +229,8 @@ def replay(current: DataFrame, work: DataFrame, zone: str = "UTC") -> ReplayResu
 
     return ReplayResult(
         rows=before.unionByName(added),
-        parked=as_flat(parked),
+        parked=as_flat(parked_rows(work, failed)),
         failed_seq=failed,
-        applied_any=first_seq is not None and (failed is None or failed > first_seq),
-        dropped=dropped,
-        empty=first_seq is None,
     )
 
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from skyfold import spec
 from skyfold.functions import casts
-from skyfold.operators import conform, nested, scd2
+from skyfold.operators import conform, nested, scd2, weather
+from skyfold.session import fresh_work_dir
+from skyfold.sources.store import HistoryTable
 from skyfold.sources.tables import as_flat, read_table
+from skyfold.streaming.stages import report_load
 
 # Run clock used when a job is not given one: a morning load in the feed's span.
 DEFAULT_RUN_CLOCK = dt.datetime(2026, 3, 1, 9, 20, tzinfo=dt.timezone.utc)
@@ -186,12 +189,60 @@ def scd2_apply(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
     return history
 
 
+def replayed_history(spark: SparkSession, data_dir: str) -> HistoryTable:
+    """A stored HISTORY after every daily FLAT batch, each a commit of its own.
+
+    The first failing batch and all later ones wait in its retry queue; what failed is logged.
+    """
+    table = HistoryTable(spark, f"{fresh_work_dir(spark, 'history')}/history", seed=_history(spark, data_dir))
+    table.park(read_table(spark, data_dir, "flat_rerun"), source="earlier-run")
+    work = scd2.daily_batches(_flat(spark, data_dir), DAILY_BATCH_TIME, queue=table.queue())
+    report_load(work, table.apply(work, source="replay"))
+    return table
+
+
 def flat_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HISTORY after replaying every daily FLAT batch in date order (failing ones parked)."""
-    flat = _flat(spark, data_dir)
-    work = scd2.daily_batches(flat, DAILY_BATCH_TIME, queue=read_table(spark, data_dir, "flat_rerun"))
-    history, _ = scd2.apply_batches(_history(spark, data_dir), work)
-    return history
+    """HISTORY after loading every daily FLAT batch in date order (failing ones parked)."""
+    return replayed_history(spark, data_dir).read()
+
+
+def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HISTORY after uncastable values in the retry queue became NULL and the queue was loaded.
+
+    The queue runs as one batch on the day after the last FLAT load.
+    """
+    table = replayed_history(spark, data_dir)
+    table.correct_queue()
+    last = _flat(spark, data_dir).agg(F.max(casts.utc_date(F.col("dw_createts")))).first()[0]
+    if last is not None:
+        day = last + dt.timedelta(days=1)
+        clock = dt.datetime.combine(day, dt.time.fromisoformat(DAILY_BATCH_TIME), dt.timezone.utc)
+        table.apply(scd2.single_batch(table.queue(), clock, day), source="repair")
+    return table.read()
+
+
+def rollback_history(
+    spark: SparkSession, data_dir: str, before=dt.datetime(2025, 12, 20, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """HISTORY as it was before the loads made at or after ``before``."""
+    table = HistoryTable(spark, f"{fresh_work_dir(spark, 'rollback')}/history", seed=_history(spark, data_dir))
+    table.rollback(before)
+    return table.read()
+
+
+def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's weather by day, from the newest forecast of every hour."""
+    return weather.daily_weather(flat_to_history(spark, data_dir))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far temperature forecasts were off, by the hours they looked ahead."""
+    return weather.forecast_accuracy(_raw(spark, data_dir))
+
+
+def document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and JSON type in the RAW documents, and whether FLAT uses it."""
+    return nested.document_schema(_raw(spark, data_dir))
 
 
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:

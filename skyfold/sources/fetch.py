@@ -113,18 +113,23 @@ def failure_message(status_code: Column, error: Column, body: Column) -> Column:
 def outcomes(responses: DataFrame, with_names: bool = False) -> DataFrame:
     """Per response: status code 200 or 500, status Success or Failure, and a message;
     with ``with_names``, also the landed file name of a success (NULL for a failure)."""
+    return responses.select("response_id", *_outcome_columns(), *([_landed_if_ok()] if with_names else []))
+
+
+def _landed_if_ok() -> Column:
     ok = succeeded(F.col("status_code"), F.col("body"))
-    cols = [
-        "response_id",
+    return F.when(ok, landed_name(F.col("dt"), F.col("place_id"), F.col("response_id"))).alias("landed_name")
+
+
+def _outcome_columns() -> list[Column]:
+    ok = succeeded(F.col("status_code"), F.col("body"))
+    return [
         F.when(ok, 200).otherwise(500).cast("int").alias("status_code"),
         F.when(ok, "Success").otherwise("Failure").alias("status"),
         F.when(ok, F.concat(F.col("dt"), F.lit(SUCCESS_MESSAGE)))
         .otherwise(failure_message(F.col("status_code"), F.col("error"), F.col("body")))
         .alias("message"),
     ]
-    if with_names:
-        cols.append(F.when(ok, landed_name(F.col("dt"), F.col("place_id"), F.col("response_id"))).alias("landed_name"))
-    return responses.select(*cols)
 
 
 def landed_name(dt: Column, place_id: Column, response_id: Column) -> Column:
@@ -149,6 +154,21 @@ def successful_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def resolve_places(places: DataFrame) -> DataFrame:
+    """Every registration with the id of the earliest one of the same place, and their number.
+
+    Registrations are of one place when coordinates and query text agree; case and white space
+    around the text don't matter.
+    """
+    text = F.regexp_replace("q", r"(?U)^\s+|\s+\z", "")
+    keyed = places.select("place_id", "added_ts", F.struct("lat", "lon", F.lower(F.upper(text)).alias("q")).alias("place"))
+    real = keyed.groupBy("place").agg(
+        F.min(F.struct("added_ts", "place_id"))["place_id"].alias("real_place_id"), F.count(F.lit(1)).alias("registrations")
+    )
+    same = keyed["place"].eqNullSafe(real["place"])
+    return keyed.join(real, same).select("place_id", "real_place_id", "registrations")
+
+
 def land(responses: DataFrame, landing_root: str) -> int:
     """Write every successful body under ``landing_root``; returns the number of files."""
     return write_files(successful_documents(responses), landing_root).count()
@@ -160,9 +180,16 @@ def fetch_places(places: DataFrame, run_ts, transport, landing_root: str, tasks:
     Every request is sent once: the responses are stored before they are judged and landed.
     """
     requests = with_response_ids(plan_requests(places, run_ts), run_ts)
-    responses = materialize(fetch(requests, transport, tasks))
+    return land_and_report(materialize(fetch(requests, transport, tasks)), landing_root)
+
+
+def land_and_report(responses: DataFrame, landing_root: str) -> DataFrame:
+    """Land the successful responses; return each request with its outcome and what was landed."""
     land(responses, landing_root)
-    return outcomes(responses, with_names=True)
+    ok = succeeded(F.col("status_code"), F.col("body"))
+    return responses.select(
+        "place_id", "q", "days", "dt", *_outcome_columns(), _landed_if_ok(), F.when(ok, J.normalize(F.col("body"))).alias("content")
+    )
 
 
 def json_normalize(responses: DataFrame) -> DataFrame:

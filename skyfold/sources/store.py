@@ -18,13 +18,14 @@ Folder layout (names starting with ``_`` are hidden from Parquet readers)::
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skyfold import spec
-from skyfold.operators import scd2
+from skyfold.operators import conform, scd2
 from skyfold.sources import fs
 from skyfold.sources.tables import as_history, conform_to
 
@@ -50,6 +51,11 @@ class Commit:
     def parked(self) -> bool:
         return "p" in self.flags
 
+    @property
+    def is_whole(self) -> bool:
+        """The commit holds the whole table and replaces all earlier ones."""
+        return "w" in self.flags
+
     @staticmethod
     def parse(name: str) -> Commit | None:
         if not name.startswith(PREFIX):
@@ -145,58 +151,45 @@ class AppendTable:
 
 
 class HistoryTable:
-    """HISTORY as type-2 versions, stored so that a batch never rewrites old versions.
-
-    Each committed batch stores ``state=expired`` (rows it closed) and ``state=current``
-    (every row current after it). HISTORY is the expired part of every committed batch and
-    the current part of the latest one; a batch therefore costs the size of the current
-    set, not of the whole history. An existing HISTORY given as ``seed`` is taken in once,
-    as the first batch. Batches that fail park their input in the retry queue, which the
-    next batch takes in.
+    """HISTORY as type-2 versions, stored so that a load never rewrites older rows.
+
+    A load stores only the rows it adds. It expires the current rows of its locations in
+    earlier commits; reading works that out from the locations of each commit. Only an
+    existing HISTORY taken in as ``seed`` and a rollback store the whole table. A batch that fails is
+    parked with every later one of its run in the retry queue, which the next run takes in.
     """
 
+    #: The commit a stored row belongs to: Spark reads it from the folder's name.
+    COMMIT = PREFIX.rstrip("=")
+
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None, zone: str = "UTC"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.zone = zone
         self.log = CommitLog(spark, self.root)
         if seed is not None and not self.log.commits():
-            self._take_in(seed)
-
-    def _take_in(self, seed: DataFrame) -> None:
-        """Store an existing HISTORY as the first batch: its current rows as the current
-        set, every other row as expired. Later runs no longer need the seed."""
-        pending, staging = self.log.begin("seed")
-        self._write(as_history(seed), staging)
-        self.log.commit(pending, staging, "a")
-
-    def _write(self, rows: DataFrame, staging: str) -> None:
-        """Store HISTORY rows in one write, split into the current set and the rest."""
-        state = F.when(F.coalesce(scd2.is_current(), F.lit(False)), "current").otherwise("expired")
-        rows.withColumn("state", state).write.mode("errorifexists").partitionBy("state").parquet(staging)
-
-    def _read(self, paths: list[str], schema) -> DataFrame:
-        paths = [p for p in paths if fs.exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def current(self) -> DataFrame:
-        applied = [c for c in self.log.commits() if c.has_data]
-        if not applied:
-            return self.spark.createDataFrame([], spec.HISTORY_SCHEMA)
-        return self._read([f"{self.root}/{applied[-1].folder}/state=current"], spec.HISTORY_SCHEMA)
+            self._replace(seed, "seed")
+
+    def _replace(self, rows: DataFrame, source: str | None) -> None:
+        """Commit ``rows`` as the whole of HISTORY; earlier commits are no longer read."""
+        pending, staging = self.log.begin(source)
+        as_history(rows).write.mode("errorifexists").parquet(staging)
+        self.log.commit(pending, staging, "aw")
 
     def read(self) -> DataFrame:
         applied = [c for c in self.log.commits() if c.has_data]
-        expired = self._read([f"{self.root}/{c.folder}/state=expired" for c in applied], spec.HISTORY_SCHEMA)
-        return expired.unionByName(self.current())
+        applied = applied[max((i for i, c in enumerate(applied) if c.is_whole), default=0):]
+        if not applied:
+            return self.spark.createDataFrame([], spec.HISTORY_SCHEMA)
+        schema = StructType(spec.HISTORY_SCHEMA.fields + [StructField(self.COMMIT, StringType())])
+        files = self.spark.read.schema(schema).option("basePath", self.root)
+        return scd2.expire_by_later_loads(files.parquet(*[f"{self.root}/{c.folder}" for c in applied]), self.COMMIT)
 
     def queue(self) -> DataFrame:
-        """Rows parked by the latest batch if it failed; empty after a success."""
-        commits = self.log.commits()
-        if commits and commits[-1].parked:
-            return self._read([f"{self.root}/{commits[-1].folder}/_queue"], spec.FLAT_SCHEMA)
+        """Rows parked by the latest run if it failed; empty after a success."""
+        runs = [c for c in self.log.commits() if not c.is_whole]
+        if runs and runs[-1].parked:
+            return self.spark.read.schema(spec.FLAT_SCHEMA).parquet(f"{self.root}/{runs[-1].folder}/_queue")
         return self.spark.createDataFrame([], spec.FLAT_SCHEMA)
 
     def park(self, work: DataFrame, source: str | None = None) -> None:
@@ -204,30 +197,66 @@ class HistoryTable:
         if source is not None and source in self.log.done_sources():
             return
         pending, staging = self.log.begin(source)
+        work = self._uncommitted(work, source)
         conform_to(work, spec.FLAT_SCHEMA).write.mode("errorifexists").parquet(f"{staging}/_queue")
         self.log.commit(pending, staging, "p")
 
-    def apply(self, work: DataFrame, source: str | None = None) -> scd2.ReplayResult | None:
-        """Apply tagged FLAT batches (see :func:`skyfold.operators.scd2.replay`) as one commit.
+    def _uncommitted(self, work: DataFrame, source: str | None) -> DataFrame:
+        """``work`` without the batches that an interrupted run of ``source`` has committed already."""
+        done = [int(s.rpartition("@")[2]) for s in self.log.done_sources() if s.startswith(f"{source}@")]
+        return work.where(F.col(scd2.SEQ) > max(done)) if done else work
+
+    def correct_queue(self, corrections: DataFrame | None = None) -> DataFrame:
+        """Replace values in the retry queue, so that the next run can load it.
 
-        Returns None when ``source`` was committed before (a replay). An empty work set
-        commits nothing.
+        ``corrections`` has the columns of :func:`skyfold.operators.conform.uncastable_values` and
+        ``value``, the text to put in place. Without it every uncastable value becomes NULL.
+        The corrected queue is stored with the list of corrections, which is returned.
+        """
+        parked = self.queue()
+        if corrections is None:
+            corrections = conform.uncastable_values(parked).withColumn("value", F.lit(None).cast("string"))
+        if corrections.isEmpty():
+            return corrections
+        pending, staging = self.log.begin(None)
+        corrections.write.mode("errorifexists").parquet(f"{staging}/_corrections")
+        corrections = self.spark.read.parquet(f"{staging}/_corrections")
+        conform.correct(parked, corrections).write.mode("errorifexists").parquet(f"{staging}/_queue")
+        done = self.log.commit(pending, staging, "p")
+        return self.spark.read.parquet(f"{self.root}/{done.folder}/_corrections")
+
+    def rollback(self, before) -> None:
+        """Undo every load made at or after the instant ``before``, in one commit. The retry queue stays."""
+        self._replace(scd2.undo_loads(self.read(), before), None)
+
+    def apply(self, work: DataFrame, source: str | None = None) -> scd2.LoadResult | None:
+        """Apply tagged FLAT batches (see :func:`skyfold.operators.scd2.replay`), each as a commit of its own.
+
+        All batches are written in one pass and then committed in order. A run that stopped
+        in between goes on after its last commit when it is given the same ``source`` again.
+        Returns None when all of ``source`` was committed before. An empty work set commits
+        nothing, so a waiting queue isn't marked as taken in.
         """
         if source is not None and source in self.log.done_sources():
             return None
-        pending, staging = self.log.begin(source)
-        result = scd2.replay(self.current(), work, self.zone)
-        if result.empty:
-            # Nothing to apply: committing would mark a waiting queue as taken in.
+        source = source or uuid.uuid4().hex[:8]
+        work = self._uncommitted(work, source)
+        result = scd2.judge_batches(work)
+        if not result.batches:
             return result
-        flags = ""
-        if result.applied_any or result.failed_seq is None:
-            # NOT NULL rules are enforced inside the write.
-            self._write(scd2.enforce_history_constraints(result.rows), staging)
-            flags += "a"
+        pending, staging = self.log.begin(source)
+        good = result.applied
+        if any(b.kept for b in good):
+            rows = scd2.new_versions(scd2.applied_rows(work, result.failed_seq), self.zone)
+            # NOT NULL rules are enforced inside the write; rows of a batch go to few files.
+            rows = scd2.enforce_history_constraints(rows).hint("rebalance", F.col(scd2.SEQ))
+            rows.write.mode("errorifexists").partitionBy(scd2.SEQ).parquet(f"{staging}/rows")
+        commits = [(f"{source}@{b.seq}", f"{staging}/rows/{scd2.SEQ}={b.seq}", "a" if b.kept else "n") for b in good]
         if result.failed_seq is not None:
-            result.parked.write.mode("errorifexists").parquet(f"{staging}/_queue")
-            flags += "p"
-        self.log.commit(pending, staging, flags)
+            parked = as_flat(scd2.parked_rows(work, result.failed_seq))
+            parked.write.mode("errorifexists").parquet(f"{staging}/parked/_queue")
+            commits.append((source, f"{staging}/parked", "p"))
+        commits[-1] = (source, *commits[-1][1:])
+        for i, (name, folder, flags) in enumerate(commits):
+            self.log.commit(replace(pending, seq=pending.seq + i, source=name), folder, flags)
         return result
-

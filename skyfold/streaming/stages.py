@@ -25,11 +25,10 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold import spec
-from skyfold.functions import casts
 from skyfold.functions.joins import materialize
 from skyfold.operators import nested, scd2
 from skyfold.sources import landing
@@ -132,12 +131,12 @@ class RawToFlat:
     """RAW -> FLAT: flatten new RAW rows (plus parked ones) and append them to FLAT."""
 
     def __init__(self, spark: SparkSession, raw: AppendTable, flat: AppendTable, checkpoint: str,
-                 clock: Callable[[], dt.datetime] = _now):
+                 clock: Callable[[], dt.datetime | Column] = _now):
         self.spark, self.raw, self.flat, self.checkpoint, self.clock = spark, raw, flat, checkpoint, clock
         self.errors: list[str] = []
         self.batches = 0
 
-    def transform(self, work: DataFrame, ts: dt.datetime) -> DataFrame:
+    def transform(self, work: DataFrame, ts: dt.datetime | Column) -> DataFrame:
         return nested.flatten_forecast(work, F.lit(ts).cast("timestamp"))
 
     def _process(self, new_rows: DataFrame | None, source: str) -> None:
@@ -170,33 +169,20 @@ class FlatToHistory:
     default each UTC load date is a batch clocked at 09:20, with parked rows joining the
     first one. Failing batches are parked together with every later batch of the run.
 
-    A micro-batch that holds several load dates (a catch-up run) is applied in one pass by
-    default. With ``per_date`` each load date becomes its own HISTORY commit, in date order,
-    so HISTORY advances one day at a time and a restart inside the micro-batch resumes at
-    the first uncommitted date; the resulting HISTORY is the same.
+    A micro-batch that holds several load dates (a catch-up run) is written in one pass, and each
+    load date becomes a HISTORY commit of its own, in date order. A restart inside the micro-batch
+    resumes at the first uncommitted date.
     """
 
     def __init__(self, spark: SparkSession, flat: AppendTable, history: HistoryTable, checkpoint: str,
-                 batcher: Callable[[DataFrame, DataFrame], DataFrame] | None = None, per_date: bool = False):
+                 batcher: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
         self.spark, self.flat, self.history, self.checkpoint = spark, flat, history, checkpoint
         self.batcher = batcher or (lambda new, queue: scd2.daily_batches(new, "09:20", queue=queue))
-        self.per_date = per_date
         self.errors: list[str] = []
         self.dropped = 0
         self.batches = 0
 
     def _process(self, new_rows: DataFrame, source: str) -> None:
-        if not self.per_date:
-            self._apply(new_rows, source)
-            return
-        new_rows = materialize(new_rows.select(*spec.FLAT_COLUMNS))
-        day = casts.utc_date(F.col("dw_createts"))
-        days = sorted(r[0] for r in new_rows.select(day).distinct().collect())
-        for d in days or [None]:
-            rows = new_rows if d is None else new_rows.where(day == F.lit(d))
-            self._apply(rows, f"{source}-{d}")
-
-    def _apply(self, new_rows: DataFrame, source: str) -> None:
         if source in self.history.log.done_sources():
             return
         new_rows = materialize(new_rows.select(*spec.FLAT_COLUMNS))
@@ -212,12 +198,9 @@ class FlatToHistory:
         if result is None:
             return
         self.dropped += result.dropped
-        if result.dropped:
-            log.warning("FLAT -> HISTORY batch %s: %d rows dropped for a missing required field", source, result.dropped)
-        if result.failed_seq is not None:
-            message = _describe_failure(work, result.failed_seq)
-            self.errors.append(message)
-            log.error("FLAT -> HISTORY batch %s parked: %s", source, message)
+        report = report_load(work, result)
+        if report:
+            self.errors.append(report)
 
     def run(self) -> None:
         stream = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(spec.FLAT_SCHEMA).parquet(self.flat.stream_path())
@@ -229,6 +212,18 @@ class FlatToHistory:
             raise StageFailed("; ".join(self.errors))
 
 
+def report_load(work: DataFrame, result: scd2.LoadResult) -> str | None:
+    """Log the rows each load date dropped, and the date that failed, which is also returned."""
+    for batch in result.applied:
+        if batch.dropped:
+            log.warning("HISTORY load of %s: %d rows dropped for a missing required field", batch.day, batch.dropped)
+    if result.failed_seq is None:
+        return None
+    message = _describe_failure(work, result.failed_seq)
+    log.error("HISTORY load parked for retry: %s", message)
+    return message
+
+
 def _describe_failure(work: DataFrame, failed_seq) -> str:
     """Name a column, text and file of the first uncastable value of the failing batch."""
     from skyfold.operators import conform
