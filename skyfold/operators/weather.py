@@ -96,3 +96,25 @@ def forecast_accuracy(raw: DataFrame) -> DataFrame:
         F.count_if(error > 0).alias("too_warm"),
         F.count_if(error < 0).alias("too_cold"),
     )
+
+
+# ---- The daily weather of the forecast_history table in SQL -----------------------------------
+
+DAILY_WEATHER_SQL = """
+WITH newest AS (
+    SELECT * FROM forecast_history
+    QUALIFY dw_create_ts IS NOT DISTINCT FROM max(dw_create_ts) OVER (PARTITION BY country, region, time)
+), hours AS (
+    SELECT country, region, forecast_date, time, min(temp_c) AS low, max(temp_c) AS high, max(gust_kph) AS gust,
+        max(precip_mm) AS precip, max(will_it_rain) AS rain
+    FROM newest GROUP BY ALL
+), winds AS (
+    SELECT country, region, forecast_date, wind_dir FROM newest WHERE wind_dir IS NOT NULL
+    GROUP BY country, region, forecast_date, wind_dir
+    QUALIFY row_number() OVER (PARTITION BY country, region, forecast_date ORDER BY count(DISTINCT time) DESC, wind_dir) = 1
+)
+SELECT h.country, h.region, h.forecast_date, count(h.time) AS hours, min(low) AS min_temp_c, max(high) AS max_temp_c,
+    max(gust) AS max_gust_kph, sum(precip) AS precip_mm, count(*) FILTER (rain = 1) AS rain_hours, any_value(w.wind_dir) AS wind_dir
+FROM hours h LEFT JOIN winds w USING (country, region, forecast_date)
+GROUP BY h.country, h.region, h.forecast_date
+"""

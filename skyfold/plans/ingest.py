@@ -79,14 +79,14 @@ class IngestRun:
         self.rejected = AppendTable(spark, f"{root}/rejected", REJECTED_SCHEMA)
         self.handled = AppendTable(spark, f"{root}/handled", spec.HANDLED_SCHEMA)
 
-    def run(self, files: DataFrame, clock: Column) -> bool:
+    def run(self, files: DataFrame, clock: dt.datetime | Column) -> bool:
         """Load pending files, stamped with ``clock`` (which may use ``modified_ts``); returns False when nothing was pending (the run is skipped)."""
         unseen = join_small(files, self.handled.read(), ["path", "modified_ts"], "left_anti")
         pending = landing.pending_files(unseen, self.raw.read())
         decoded = materialize(landing.decoded_files(pending))
         if decoded.limit(1).count() == 0:
             return False
-        rows = scd2.enforce_raw_constraints(landing.documents_of(decoded, clock))
+        rows = scd2.enforce_raw_constraints(landing.documents_of(decoded, F.lit(clock)))
         self.raw.append(rows)
         self.rejected.append(landing.rejected_files(decoded))
         self.handled.append(decoded.select("path", "modified_ts"))
@@ -96,7 +96,7 @@ class IngestRun:
 def ingest_landed_files(spark: SparkSession, data_dir: str, clock: dt.datetime = DEFAULT_RUN_CLOCK) -> DataFrame:
     """RAW rows of every accepted landed file, loaded into a fresh RAW table."""
     job = IngestRun(spark, fresh_work_dir(spark, "ingest"))
-    job.run(_files(spark, data_dir), F.lit(clock))
+    job.run(_files(spark, data_dir), clock)
     return job.raw.read()
 
 
@@ -104,7 +104,7 @@ def refresh_ingest(spark: SparkSession, data_dir: str, clock: dt.datetime = DEFA
     """Rows loaded for landed files whose name does not occur in the existing RAW table."""
     raw = read_table(spark, data_dir, "raw_forecasts")
     job = IngestRun(spark, fresh_work_dir(spark, "refresh"), raw_seed=raw.select("filename", "src_json", "created_ts"))
-    job.run(_files(spark, data_dir), F.lit(clock))
+    job.run(_files(spark, data_dir), clock)
     return job.raw.read().where(F.col("doc_index").isNotNull())
 
 
@@ -186,3 +186,10 @@ FROM per_day d LEFT JOIN places p USING (place_id)
 UNION ALL
 SELECT place_id, NULL, 0, 0, active, false FROM places WHERE place_id NOT IN (SELECT place_id FROM per_day)
 """
+
+RESOLVE_PLACES_SQL = """
+SELECT place_id,
+    first_value(place_id) OVER (PARTITION BY lat, lon, lower(trim(q)) ORDER BY added_ts, place_id) AS real_place_id,
+    count(*) OVER (PARTITION BY lat, lon, lower(trim(q))) AS registrations
+FROM places
+"""

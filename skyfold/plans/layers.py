@@ -510,3 +510,16 @@ SELECT r.load_date, count(*) AS rows, count(*) FILTER (WHERE k) AS kept_rows,
   any_value(b.blk)['filename'] AS blocking_file
 FROM r LEFT JOIN b USING (load_date) GROUP BY r.load_date
 """
+
+ROLLBACK_HISTORY_SQL = """
+SELECT * EXCLUDE (undone) REPLACE (
+    CASE WHEN undone THEN NULL ELSE dw_last_update_ts END AS dw_last_update_ts,
+    CASE WHEN undone THEN DATE '9999-12-31' ELSE dw_last_effective_dt END AS dw_last_effective_dt,
+    CASE WHEN undone THEN true ELSE dw_current_version_ind END AS dw_current_version_ind,
+    CASE WHEN undone THEN false ELSE dw_logical_delete_ind END AS dw_logical_delete_ind
+)
+FROM (
+    SELECT *, coalesce(dw_last_update_ts >= TIMESTAMPTZ '2025-12-20 00:00:00+00', false) AS undone
+    FROM forecast_history WHERE coalesce(dw_create_ts < TIMESTAMPTZ '2025-12-20 00:00:00+00', true)
+)
+"""

@@ -161,7 +161,7 @@ def resolve_places(places: DataFrame) -> DataFrame:
     around the text don't matter.
     """
     text = F.regexp_replace("q", r"(?U)^\s+|\s+\z", "")
-    keyed = places.select("place_id", "added_ts", F.struct("lat", "lon", F.lower(F.upper(text)).alias("q")).alias("place"))
+    keyed = places.select("place_id", "added_ts", F.struct("lat", "lon", F.upper(text).alias("q")).alias("place"))
     real = keyed.groupBy("place").agg(
         F.min(F.struct("added_ts", "place_id"))["place_id"].alias("real_place_id"), F.count(F.lit(1)).alias("registrations")
     )

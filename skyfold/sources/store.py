@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from skyfold import spec
 from skyfold.operators import conform, scd2
 from skyfold.sources import fs
-from skyfold.sources.tables import as_history, conform_to
+from skyfold.sources.tables import as_flat, as_history, conform_to
 
 PREFIX = "b="
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfold import spec
-from skyfold.operators import scd2
-from skyfold.sources.store import AppendTable, HistoryTable
+from skyfold.operators import conform, scd2
+from skyfold.sources.store import AppendTable, CommitLog, HistoryTable
 from skyfold.streaming import stages
 
 
@@ -79,25 +79,80 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert history.read().count() == 2
 
 
-def test_per_date_commits_equal_one_pass(spark, tmp_path):
-    """A catch-up micro-batch of several days, with a failing day in the middle."""
+def catch_up_rows(spark):
+    """Four load dates of two locations; the third holds an uncastable value."""
     rows = []
     for i, day in enumerate(["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"], start=1):
         temp = "abc" if day == "2024-01-03" else "1.5"
         rows += flat_rows("A", f"2024-01-1{i}", day, f"a{i}", temp=temp) + flat_rows("B", f"2024-01-1{i}", day, f"b{i}")
-    results = []
-    for per_date in (False, True):
-        base = tmp_path / str(per_date)
-        flat = AppendTable(spark, str(base / "flat"), spec.FLAT_SCHEMA)
-        history = HistoryTable(spark, str(base / "history"))
-        flat.append(spark.createDataFrame(rows, spec.FLAT_SCHEMA), source="catch-up")
-        with pytest.raises(stages.StageFailed):
-            stages.FlatToHistory(spark, flat, history, str(base / "checkpoint"), per_date=per_date).run()
-        commits = [c for c in history.log.commits()]
-        results.append((sorted(map(tuple, history.read().collect())), sorted(map(tuple, history.queue().collect())), len(commits)))
-    assert results[0][:2] == results[1][:2]
-    assert results[0][2] == 1 and results[1][2] == 4
-    assert len(results[0][1]) == 8
+    return spark.createDataFrame(rows, spec.FLAT_SCHEMA)
+
+
+def bag(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_each_load_date_is_a_commit(spark, tmp_path):
+    rows = catch_up_rows(spark)
+    flat = AppendTable(spark, str(tmp_path / "flat"), spec.FLAT_SCHEMA)
+    history = HistoryTable(spark, str(tmp_path / "history"))
+    flat.append(rows, source="catch-up")
+    with pytest.raises(stages.StageFailed, match="2024-01-03.*temp_c.*'abc'.*a3"):
+        stages.FlatToHistory(spark, flat, history, str(tmp_path / "checkpoint")).run()
+    assert [c.flags for c in history.log.commits()] == ["a", "a", "p"]
+    expected, result = scd2.apply_batches(spark.createDataFrame([], spec.HISTORY_SCHEMA), scd2.daily_batches(rows))
+    assert bag(history.read()) == bag(expected)
+    assert bag(history.queue()) == bag(result.parked) and history.queue().count() == 8
+
+
+def test_a_load_goes_on_after_its_last_commit(spark, tmp_path, monkeypatch):
+    work = scd2.daily_batches(catch_up_rows(spark))
+    whole, stopped = (HistoryTable(spark, str(tmp_path / name)) for name in ("whole", "stopped"))
+    whole.apply(work, source="s0")
+    commit = CommitLog.commit
+
+    def stop_at_second(self, pending, staging, flags):
+        if pending.seq == 2:
+            raise OSError("connection lost (injected)")
+        return commit(self, pending, staging, flags)
+
+    monkeypatch.setattr(CommitLog, "commit", stop_at_second)
+    with pytest.raises(OSError):
+        stopped.apply(work, source="s0")
+    monkeypatch.setattr(CommitLog, "commit", commit)
+    assert stopped.read().count() == 4
+    stopped.apply(work, source="s0")
+    assert stopped.apply(work, source="s0") is None
+    assert bag(stopped.read()) == bag(whole.read()) and bag(stopped.queue()) == bag(whole.queue())
+
+
+def test_corrected_queue_loads(spark, tmp_path):
+    history = HistoryTable(spark, str(tmp_path / "history"))
+    history.apply(scd2.daily_batches(catch_up_rows(spark)), source="s0")
+    found = conform.uncastable_values(history.queue())
+    fixed = history.correct_queue(found.withColumn("value", F.lit("7.5"))).collect()
+    assert [(str(r["load_date"]), r["filename"], r["column_name"], r["text"], r["value"]) for r in fixed] == [
+        ("2024-01-03", "a3", "temp_c", "abc", "7.5")
+    ]
+    commits = len(history.log.commits())
+    assert history.correct_queue().count() == 0 and len(history.log.commits()) == commits
+    history.apply(scd2.daily_batches(history.queue()), source="s1")
+    assert history.queue().count() == 0 and history.read().count() == 16
+    assert history.read().where("dw_source_create_nm = 'a3' and temp_c = 7.5").count() == 2
+
+
+def test_rollback_undoes_loads_and_keeps_the_queue(spark, tmp_path):
+    rows = catch_up_rows(spark)
+    history, first = (HistoryTable(spark, str(tmp_path / name)) for name in ("history", "first"))
+    history.apply(scd2.daily_batches(rows))
+    first.apply(scd2.daily_batches(rows.where("dw_createts < '2024-01-02'")))
+    for _ in range(2):
+        history.rollback(dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc))
+        assert bag(history.read()) == bag(first.read())
+    assert history.queue().count() == 8
+    # Later loads expire the reopened rows again.
+    history.apply(scd2.daily_batches(rows.where("to_date(dw_createts) = '2024-01-02'")))
+    assert scd2.current_versions(history.read()).count() == 4 and history.read().count() == 8
 
 
 def test_writes_refuse_broken_rules(spark, tmp_path):

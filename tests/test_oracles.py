@@ -30,6 +30,8 @@ CASES = {
     "retry_queue": (layers.retry_queue, layers.RETRY_QUEUE_SQL),
     "scd2_insert": (layers.scd2_insert, layers.SCD2_INSERT_SQL),
     "scd2_apply": (layers.scd2_apply, layers.SCD2_APPLY_SQL),
+    "rollback_history": (layers.rollback_history, layers.ROLLBACK_HISTORY_SQL),
+    "resolve_places": (ingest.resolve_places, ingest.RESOLVE_PLACES_SQL),
 }
 
 
@@ -40,7 +42,7 @@ def test_matches_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal", "fetch_coverage", "scd2_apply"]
+    "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal", "fetch_coverage", "scd2_apply", "rollback_history"]
 )
 def test_matches_sql_on_odd_rows(spark, name):
     from conftest import data_root
