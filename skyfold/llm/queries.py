@@ -69,7 +69,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without runs of three or more lines that occur earlier."""
+    """All documents without runs of three or more lines, or of many words, that occur earlier."""
     return lines.remove_repeated_lines(documents(spark, data_dir), run=3)
 
 

@@ -41,3 +41,17 @@ def test_odd_rows(make_docs):
         ("1", text), ("1", text), ("2", "None"), ("3", ""), ("4", "a\nb"), ("None", "None"),
     ]
     assert remove_repeated_lines(make_docs([])).collect() == []
+
+
+def test_few_lines_go_if_they_hold_many_words_or_are_the_whole_document(make_docs):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 60), ("b", 30), ("c", 25)))
+    docs = [
+        (1, a), (2, f" {a}\n"), (3, f"new\n{a}\nend"),  # one long line
+        (4, f"{b}\n\n{c}\nx"), (5, f"y\n{b}\n{c}"), (6, f"{b}\nz\n{c}"),  # long only together
+        (7, f"p\n{a}\nshort"), (8, f"{a}\nshort\nq"),  # a short line beside a long one
+        (9, "two\nlines"), (10, "two \n\nlines"), (11, "two"), (12, "two"), (13, "two\nlines\nmore"),
+    ]
+    assert {r.doc_id: r.text for r in remove_repeated_lines(make_docs(docs)).collect()} == {
+        1: a, 3: "new\nend", 4: f"{b}\n\n{c}\nx", 5: "y", 6: f"{b}\nz\n{c}", 7: "p\nshort", 8: "q",
+        9: "two\nlines", 11: "two", 13: "two\nlines\nmore",
+    }
