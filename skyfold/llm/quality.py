@@ -31,15 +31,21 @@ class CompressionRules:
 
     ``bands``: (bytes below which the band holds, least ratio, largest ratio); the last has
     no upper length. Prose has a ratio of about 1.4 at 300 bytes and 2 to 3 from a few
-    thousand on; base64 stays near 1.3 and repeated sentences pass 4 soon.
+    thousand on; repeated sentences pass 4 soon. Wrapped base64 and random tokens of letters
+    and digits reach 1.16 at 400 bytes, 1.20 at 512, 1.26 at 800, 1.28 at 1,000 and 1.35 in
+    long texts. Each least ratio is just above what they reach at the band's upper end.
     """
 
     level: int = 3
     bands: tuple[tuple[float, float, float], ...] = (
         (256, 0.0, 2.6),
-        (1024, 1.15, 3.0),
-        (4096, 1.25, 3.5),
-        (float("inf"), 1.35, 4.0),
+        (384, 1.17, 3.0),
+        (512, 1.22, 3.0),
+        (768, 1.27, 3.0),
+        (1024, 1.3, 3.0),
+        (2048, 1.35, 3.5),
+        (4096, 1.4, 3.5),
+        (float("inf"), 1.4, 4.0),
     )
     chunk_bytes: int = 4096
     #: A text fails if more than this share of its chunks is outside the chunk's own band.

@@ -1,5 +1,7 @@
+import base64
 import random
 import re
+import string
 
 from skyfold.llm.quality import keep_good_documents, measure_quality
 from skyfold.llm.text import repeated_windows
@@ -55,6 +57,21 @@ def test_keeps_prose_and_rejects_repetitive_or_incompressible_text(make_docs):
     assert {r.doc_id for r in measure_quality(docs).collect() if r.kept} == {1, 2, 3}
 
 
+def test_rejects_encoded_text_of_any_length(make_docs):
+    """The encoded texts are random bytes and tokens made up for the test."""
+    texts = []
+    for size in (300, 380, 450, 511, 600, 767, 900, 1023, 1200, 1600, 2047, 2500, 3200, 4000, 4095, 4200, 9000):
+        for _ in range(10):
+            code = base64.b64encode(rng.randbytes(size)).decode()
+            width = min(76, size // 22)  # at least 20 words
+            texts.append("\n".join(code[i : i + width] for i in range(0, size, width + 1))[:size])
+            tokens = ("".join(rng.choices(string.ascii_letters + string.digits, k=12)) for _ in range(size // 12))
+            texts.append(" ".join(tokens)[:size])
+    rows = measure_quality(make_docs(list(enumerate(texts)))).collect()
+    assert not [(len(texts[r.doc_id]), r.ratio) for r in rows if r.kept]
+    assert sum(not r.base_failed for r in rows) > 300  # so it's the ratio that rejects them
+
+
 def test_kept_rows_keep_all_columns_and_clashing_names(make_docs):
     docs = make_docs([(1, prose(50))]).selectExpr("*", "7 as kept", "'x' as ratio")
     assert keep_good_documents(docs).collect() == docs.collect()
