@@ -1,17 +1,13 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
+from datafolder import data_root
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sf0.01 tables (the scale the queries are checked at)."""

@@ -68,7 +68,7 @@ def test_time_casts_match_zoneinfo(spark):
     import re
     from zoneinfo import ZoneInfo
 
-    from conftest import data_root
+    from datafolder import data_root
     from skyfold.plans import layers
 
     la, utc = ZoneInfo("America/Los_Angeles"), dt.timezone.utc

@@ -59,7 +59,7 @@ def spark_bag(df, cols):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
-    from conftest import data_root
+    from datafolder import data_root
 
     return str(data_root() / request.param)
 

@@ -45,7 +45,7 @@ def test_matches_sql(spark, data_dir, name):
     "name", ["conform_forecast", "scd2_expire", "sort_forecasts", "key_violations", "load_summary", "cast_decimal", "fetch_coverage", "scd2_apply", "rollback_history"]
 )
 def test_matches_sql_on_odd_rows(spark, name):
-    from conftest import data_root
+    from datafolder import data_root
 
     odd = str(data_root() / "odd")
     job, sql = CASES[name]
@@ -54,7 +54,7 @@ def test_matches_sql_on_odd_rows(spark, name):
 
 def test_retry_queue_with_failures(spark):
     """The largest tables hold uncastable values late in the span, so the queue is not empty there."""
-    from conftest import data_root
+    from datafolder import data_root
 
     big = str(data_root() / "sf0.1")
     df = layers.retry_queue(spark, big)
