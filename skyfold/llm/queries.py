@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import bpe, contamination, language, likelihood, lines, passages, quality, secrets, sharding, simhash
+from skyfold.llm import (
+    bpe,
+    contamination,
+    language,
+    likelihood,
+    lines,
+    passages,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    subwords,
+)
 from skyfold.session import fresh_work_dir
 from skyfold.sources.tables import read_table
 
@@ -107,3 +119,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a fifth is held out from learning."""
     return language.identify_languages(documents(spark, data_dir), fold(5) == 0, piece_file())
+
+
+def piece_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document to subword ids and decode them again; digests of both."""
+    vocabulary = subwords.PieceVocabulary(piece_file())
+    encoded = subwords.encode_documents(documents(spark, data_dir), vocabulary)
+    return bpe.token_digests(subwords.decode_documents(encoded, vocabulary))
