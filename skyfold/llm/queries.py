@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyfold.llm import (
     bpe,
+    clusters,
     contamination,
     language,
     likelihood,
@@ -126,3 +127,8 @@ def piece_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = subwords.PieceVocabulary(piece_file())
     encoded = subwords.encode_documents(documents(spark, data_dir), vocabulary)
     return bpe.token_digests(subwords.decode_documents(encoded, vocabulary))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all embeddings of 64 components into 8 clusters, after 10 rounds of k-means."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"), size=64, clusters=8, rounds=10)
