@@ -16,6 +16,7 @@ from skyfold.llm import (
     lines,
     passages,
     quality,
+    ranking,
     secrets,
     sharding,
     simhash,
@@ -132,3 +133,42 @@ def piece_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all embeddings of 64 components into 8 clusters, after 10 rounds of k-means."""
     return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"), size=64, clusters=8, rounds=10)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that fit each benchmark item best, by the terms they share."""
+    return ranking.rank_documents(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), most=10)
+
+
+#: The result of ``ranked_documents``.
+RANKED_DOCUMENTS_SQL = r"""
+with terms as (
+    select doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) as term
+    from documents
+),
+postings as (select doc_id, term, count(*) as tf from terms group by all),
+lengths as (select doc_id, sum(tf)::hugeint as n from postings group by all),
+totals as (select count(*) as docs, sum(n)::hugeint as terms from lengths),
+weights as (
+    select term, floor(1000 * ln((2 * any_value(docs) + 2) / (2 * count(*) + 1)))::bigint as w
+    from postings, totals group by term
+),
+asked as (
+    select distinct item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) as term
+    from benchmark
+),
+scores as (
+    select item_id, doc_id,
+        sum(w * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * docs) // terms))))::bigint as score
+    from asked join postings using (term) join weights using (term) join lengths using (doc_id), totals
+    group by all
+)
+select item_id, (row_number() over best)::int as rank, doc_id, score
+from scores where score > 0
+window best as (partition by item_id order by score desc, doc_id)
+qualify rank <= 10
+"""
