@@ -1,8 +1,8 @@
 """SentencePiece BPE: documents to piece ids and back.
 
 White space is written as a mark that begins words, and no piece reaches over the next
-word's mark, so words are encoded on their own, each distinct one once for a batch. All symbols of
-all words lie in one flat array. Each round finds every word's best pair, the leftmost if
+word's mark, so words are encoded on their own, and a task remembers their ids. All symbols of
+all new words lie in one flat array. Each round finds every word's best pair, the leftmost if
 several are equal, merges those pairs at once and closes the gaps, until no word has a pair.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from heapq import heapify, heappop, heappush
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ MARK = "▁"
 #: Characters that are encoded together, and symbols from which a word is merged on its own.
 BLOCK = 1 << 21
 LONG = 256
+#: Ids of distinct words that a task remembers before it starts anew.
+REMEMBERED = 2_000_000
 
 
 class PieceVocabulary:
@@ -78,6 +81,12 @@ class PieceEncoder:
         longest = max((len(p) for p in ids if not p.strip(MARK)), default=1)
         self.word = re.compile(f"{MARK}{{{longest}}}(?={MARK})|{MARK}*[^{MARK}]+|{MARK}+")
         self.word_start = re.compile(f"(?<=[^{MARK}]){MARK}")
+        self.forget()
+
+    def forget(self):
+        """Start with no known words. Each gets a number, and its ids lie from one begin to the next."""
+        self.numbers: dict[str, int] = {}
+        self.ids, self.begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def look_up(self, symbols: np.ndarray, part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank and the piece of the pairs that begin at some places."""
@@ -207,14 +216,18 @@ class PieceEncoder:
 
     def encode_blocks(self, blocks: list[tuple[int, str]], found: list[list[np.ndarray]]):
         """Add the ids of every ``(text number, block)`` to what was found for its text."""
-        numbers: dict[str, int] = {}
+        if len(self.ids) > REMEMBERED:
+            self.forget()
+        numbers, known = self.numbers, len(self.numbers)
         words = [[numbers.setdefault(w, len(numbers)) for w in self.word.findall(block)] for _, block in blocks]
-        ids, begins = self.encode_words(list(numbers))
-        sizes = np.diff(begins)
+        ids, begins = self.encode_words(list(islice(numbers, known, None)))
+        self.begins = np.append(self.begins, begins[1:] + len(self.ids))
+        self.ids = np.append(self.ids, ids.astype(np.int32))
+        sizes = np.diff(self.begins)
         for (i, _), chosen in zip(blocks, words):
             n = sizes[chosen]
-            shifts = begins[chosen] - np.cumsum(n) + n
-            found[i].append(ids[np.repeat(shifts, n) + np.arange(n.sum())].astype(np.int32))
+            shifts = self.begins[chosen] - np.cumsum(n) + n
+            found[i].append(self.ids[np.repeat(shifts, n) + np.arange(n.sum())])
 
 
 def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:

@@ -26,6 +26,7 @@ def odd_texts():
 @pytest.mark.parametrize("block", [subwords.BLOCK, 40])
 def test_ids_equal_those_of_the_library(vocabulary, monkeypatch, block):
     monkeypatch.setattr(subwords, "BLOCK", block)
+    monkeypatch.setattr(subwords, "REMEMBERED", 100 * block)
     texts = odd_texts()
     found = PieceEncoder(vocabulary).encode(texts)
     assert [ids.tolist() for ids in found] == vocabulary.processor().encode(texts, add_eos=True)
