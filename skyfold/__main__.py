@@ -61,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     fetch.add_argument("--header", action="append", default=[], help="NAME=VALUE, sent with each request")
     fetch.add_argument("--landing", required=True, help="landing folder for the JSON files")
     fetch.add_argument("--clock", help="run time, ISO format (default: now, UTC)")
+    fetch.add_argument("--attempts", type=int, default=3, help="requests in all for a place whose answer fails for a passing reason")
+    fetch.add_argument("--answers", help="shared folder that records settled requests; the same --clock asks only for the rest")
     job = sub.add_parser("job", help="run one job over a folder of tables")
     job.add_argument("name")
     job.add_argument("--data", required=True, help="folder holding <table>.parquet files")
@@ -69,10 +71,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"skyfold-{args.command}")
     if args.command == "fetch":
-        from skyfold.sources.fetch import fetch_places, http_transport
+        from skyfold.sources.fetch import Retries, fetch_places, http_transport
 
         transport = http_transport(args.url, dict(h.split("=", 1) for h in args.header))
-        outcomes = fetch_places(spark.read.parquet(args.places), _clock(args.clock), transport, args.landing)
+        places, retries = spark.read.parquet(args.places), Retries(args.attempts)
+        outcomes = fetch_places(places, _clock(args.clock), transport, args.landing, retries=retries, answers=args.answers)
         counts = {r["status"]: r["count"] for r in outcomes.groupBy("status").count().collect()}
         print(f"fetched: {counts.get('Success', 0)}, failed: {counts.get('Failure', 0)}")
         return 0

@@ -8,7 +8,7 @@ member as NULL. Member names are case-sensitive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,7 +53,13 @@ def plain_numbers(text: Column) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; unparsable text gives NULL instead of failing."""
+    """Parse JSON text into a VARIANT; unparsable text gives NULL instead of failing.
+
+    Of members with the same name the last counts, as in most JSON readers; Spark would refuse
+    the document. Texts with numbers of over 1,000 digits or over 1,000 nested levels are
+    valid JSON that Spark can't parse: :func:`skyfold.operators.nested.lost_documents` lists them.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text if isinstance(text, Column) else F.col(text))
 
 
@@ -90,8 +96,8 @@ def is_single_value(text: Column) -> Column:
     ``[text,0]`` must hold two: trailing junk, a second value, or a stray closing
     bracket breaks at least one of the two. Empty text and NULL give false.
     """
-    one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    one = parse(F.concat(F.lit("["), text, F.lit("]")))
+    two = parse(F.concat(F.lit("["), text, F.lit(",0]")))
     n_one = F.size(F.try_variant_get(one, "$", "array<variant>"))
     n_two = F.size(F.try_variant_get(two, "$", "array<variant>"))
     return F.coalesce((n_one == 1) & (n_two == 2), F.lit(False))

@@ -7,6 +7,7 @@ needs and returns a DataFrame; nothing is collected except tiny per-batch aggreg
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from skyfold import spec
 from skyfold.functions import casts
 from skyfold.operators import conform, nested, scd2, weather
 from skyfold.session import fresh_work_dir
+from skyfold.sources import catalog
 from skyfold.sources.store import HistoryTable
 from skyfold.sources.tables import as_flat, read_table
 from skyfold.streaming.stages import report_load
@@ -282,6 +284,14 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.constraint_counts(_history(spark, data_dir), _raw(spark, data_dir))
 
 
+def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the catalog tables raw, flat, history and flat_queue, once they are declared and filled."""
+    tables = catalog.LayerCatalog(spark, fresh_work_dir(spark, "catalog"))
+    queue = read_table(spark, data_dir, "flat_rerun")
+    catalog.publish(tables, _raw(spark, data_dir), _flat(spark, data_dir), _history(spark, data_dir), queue)
+    return reduce(DataFrame.unionByName, map(tables.describe, ("raw", "flat", "history", "flat_queue")))
+
+
 # ---- SQL statements of the same results ------------------------------------------------------
 # Each states what a job above returns, as SQL over the feed's tables registered as views
 # under their names; the tests run them in DuckDB and compare. The column lists come from

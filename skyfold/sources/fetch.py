@@ -10,17 +10,24 @@ place and date never replaces the first.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
+from heapq import heappop, heappush
+from typing import NamedTuple
 
 import pandas as pd
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions import casts
 from skyfold.functions import jsontext as J
+from skyfold.functions.documents import split_documents
 from skyfold.functions.joins import materialize
-from skyfold.sources.files import write_files
+from skyfold.sources.files import open_folder, write_file, write_files
 
 SUCCESS_MESSAGE = " forecast details stored in S3 bucket successfully"
 
@@ -42,57 +49,155 @@ def with_response_ids(requests: DataFrame, run_ts) -> DataFrame:
     return requests.withColumn("response_id", F.shiftrightunsigned(F.xxhash64("place_id", run), 1))
 
 
+class Request(NamedTuple):
+    """One attempt to get a place's forecast; ``attempt`` counts from 1."""
+
+    response_id: int
+    place_id: int
+    q: str
+    days: str
+    dt: str
+    attempt: int = 1
+
+
+class Answer(NamedTuple):
+    """What came of a request. ``wait`` is how many seconds the service asks to wait before the next."""
+
+    status_code: int | None
+    body: str | None = None
+    error: str | None = None
+    wait: float = 0.0
+
+
+@dataclass(frozen=True)
+class Retries:
+    """Up to ``attempts`` requests in all, ``pause`` seconds before the second and twice as long before each further one."""
+
+    attempts: int = 3
+    pause: float = 1.0
+
+    def again(self, request: Request, answer: Answer) -> float | None:
+        """The seconds to wait before repeating a failed request, or None if it is settled."""
+        status = answer.status_code
+        refused = status is not None and 400 <= status < 500 and status != 429
+        good = status is not None and 200 <= status < 300 and _is_json(answer.body)
+        if good or refused or request.attempt >= self.attempts:
+            return None
+        return max(self.pause * 2 ** (request.attempt - 1), answer.wait)
+
+
+def _is_json(body: str | None) -> bool:
+    accepted, _, values = split_documents((body or "").encode("utf-8", "replace"), gunzip=False)
+    return accepted and len(values) == 1
+
+
+class AnswerLog:
+    """Settled requests, each a small file in a shared folder, so that no restart sends them again."""
+
+    def __init__(self, root: str):
+        self.files, self.base = open_folder(root)
+
+    def find(self, request: Request) -> dict | None:
+        path = f"{self.base}/{request.response_id}.json"
+        if self.files.get_file_info(path).type == FileType.NotFound:
+            return None
+        with self.files.open_input_stream(path) as stream:
+            return json.loads(stream.read())
+
+    def add(self, request: Request, found: dict) -> None:
+        write_file(self.files, f"{self.base}/{request.response_id}.json", json.dumps(found).encode())
+
+
+def settle(requests: list[Request], transport: Callable[[Request], Answer], retries: Retries, known: AnswerLog | None) -> list[dict]:
+    """Send every request until it is settled. While one waits for its next attempt, others are sent."""
+    found: dict[int, dict] = {}
+    due = []
+    for i, request in enumerate(requests):
+        before = known.find(request) if known else None
+        if before is None:
+            due.append((0.0, i, request))
+        else:
+            found[i] = before
+    while due:
+        at, i, request = heappop(due)
+        time.sleep(max(at - time.monotonic(), 0))
+        sent = time.time_ns() // 1000
+        try:
+            answer = Answer(*transport(request))
+        except Exception as err:
+            answer = Answer(None, None, f"{type(err).__name__}: {err}")
+        wait = retries.again(request, answer)
+        if wait is not None:
+            heappush(due, (time.monotonic() + wait, i, request._replace(attempt=request.attempt + 1)))
+            continue
+        found[i] = {"sent": sent, "status_code": answer.status_code, "error": answer.error, "body": answer.body, "attempts": request.attempt}
+        if known:
+            known.add(request, found[i])
+    return [found[i] for i in range(len(requests))]
+
+
 def fetch(
     requests: DataFrame,
-    transport: Callable[[str, str, str], tuple[int | None, str | None, str | None]],
+    transport: Callable[[Request], Answer],
     tasks: int = 32,
+    retries: Retries = Retries(),
+    answers: str | None = None,
 ) -> DataFrame:
-    """Send every request and return it with its response, as ``api_responses`` records them.
+    """Send every request and return it with its last response, as ``api_responses`` records them, and its ``attempts``.
 
     ``requests`` has ``response_id, place_id, q, days, dt``. They are dealt over ``tasks``
-    tasks, so at most that many are sent at a time. ``transport(q, days, dt)`` returns
-    ``(status_code, body, error)``; what it raises becomes the error. Store the result once
+    tasks, so at most that many are sent at a time. What ``transport`` raises becomes the
+    error. ``answers`` is a shared folder that records settled requests by ``response_id``: a
+    task or job that starts again asks only for the rest. Without it, store the result once
     before using it twice, or the requests are sent again.
     """
 
     def call(batches):
+        known = AnswerLog(answers) if answers else None
         for pdf in batches:
-            out = []
-            for q, days, day in zip(pdf["q"], pdf["days"], pdf["dt"]):
-                sent = time.time_ns() // 1000
-                try:
-                    status, body, error = transport(q, days, day)
-                except Exception as err:
-                    status, body, error = None, None, f"{type(err).__name__}: {err}"
-                out.append((sent, status, error, body))
-            answers = pd.DataFrame(out, columns=["sent", "status_code", "error", "body"], index=pdf.index)
-            yield pdf.join(answers.astype({"sent": "int64", "status_code": "Int32"}))
-
-    asked = requests.select("response_id", "place_id", "q", "days", "dt").repartition(tasks)
-    schema = "response_id long, place_id long, q string, days string, dt string, sent long, status_code int, error string, body string"
+            asked = [Request(*row) for row in pdf.itertuples(index=False)]
+            columns = ["sent", "status_code", "error", "body", "attempts"]
+            found = pd.DataFrame(settle(asked, transport, retries, known), index=pdf.index, columns=columns)
+            yield pdf.join(found.astype({"sent": "int64", "status_code": "Int32", "attempts": "int32"}))
+
+    asked = requests.select("response_id", "place_id", "q", "days", "dt").repartition(tasks, "response_id")
+    schema = (
+        "response_id long, place_id long, q string, days string, dt string, "
+        "sent long, status_code int, error string, body string, attempts int"
+    )
     return asked.mapInPandas(call, schema).select(
         "response_id", "place_id", "q", "days", "dt",
-        F.timestamp_micros("sent").alias("requested_ts"), "status_code", "error", "body",
+        F.timestamp_micros("sent").alias("requested_ts"), "status_code", "error", "body", "attempts",
     )
 
 
+def seconds_to_wait(retry_after: str | None) -> float:
+    """The value of a Retry-After header, seconds or a date, as seconds from now; 0 if absent or unreadable."""
+    text = (retry_after or "").strip()
+    if text.isdecimal():
+        return float(text)
+    try:
+        return max(parsedate_to_datetime(text).timestamp() - time.time(), 0.0)
+    except ValueError:
+        return 0.0
+
+
 def http_transport(url: str, headers: dict[str, str], timeout: float = 30.0):
     """A transport that sends a GET with query parameters ``q``, ``days`` and ``dt``."""
 
-    def transport(q: str, days: str, day: str):
+    def transport(request: Request) -> Answer:
         import urllib.error
         import urllib.parse
         import urllib.request
 
-        query = urllib.parse.urlencode({"q": q, "days": days, "dt": day})
+        query = urllib.parse.urlencode({"q": request.q, "days": request.days, "dt": request.dt})
         req = urllib.request.Request(f"{url}?{query}", headers=headers)
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace"), None
+                return Answer(resp.status, resp.read().decode("utf-8", "replace"))
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace"), None
-        except Exception as err:
-            return None, None, f"{type(err).__name__}: {err}"
+            wait = seconds_to_wait(err.headers.get("Retry-After"))
+            return Answer(err.code, err.read().decode("utf-8", "replace"), None, wait)
 
     return transport
 
@@ -174,22 +279,30 @@ def land(responses: DataFrame, landing_root: str) -> int:
     return write_files(successful_documents(responses), landing_root).count()
 
 
-def fetch_places(places: DataFrame, run_ts, transport, landing_root: str, tasks: int = 32) -> DataFrame:
+def fetch_places(
+    places: DataFrame,
+    run_ts,
+    transport: Callable[[Request], Answer],
+    landing_root: str,
+    tasks: int = 32,
+    retries: Retries = Retries(),
+    answers: str | None = None,
+) -> DataFrame:
     """Fetch the forecast of every active place, land the successes, and return each request's outcome.
 
-    Every request is sent once: the responses are stored before they are judged and landed.
+    The responses are stored before they are judged and landed, so each request is sent until it is
+    settled and then no more. With ``answers``, a shared folder, that holds for a run that is started again, too.
     """
     requests = with_response_ids(plan_requests(places, run_ts), run_ts)
-    return land_and_report(materialize(fetch(requests, transport, tasks)), landing_root)
+    return land_and_report(materialize(fetch(requests, transport, tasks, retries, answers)), landing_root)
 
 
 def land_and_report(responses: DataFrame, landing_root: str) -> DataFrame:
-    """Land the successful responses; return each request with its outcome and what was landed."""
+    """Land the successful responses; return each request with its outcome, attempts and what was landed."""
     land(responses, landing_root)
     ok = succeeded(F.col("status_code"), F.col("body"))
-    return responses.select(
-        "place_id", "q", "days", "dt", *_outcome_columns(), _landed_if_ok(), F.when(ok, J.normalize(F.col("body"))).alias("content")
-    )
+    content = F.when(ok, J.normalize(F.col("body"))).alias("content")
+    return responses.select("place_id", "q", "days", "dt", *_outcome_columns(), _landed_if_ok(), content, "attempts")
 
 
 def json_normalize(responses: DataFrame) -> DataFrame:
