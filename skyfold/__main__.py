@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--history", help="Parquet HISTORY to start from (first run only)")
     load.add_argument("--clock", help="run time, ISO format (default: now, UTC)")
     load.add_argument("--only", choices=["ingest", "flatten", "version"], help="run one step alone")
+    load.add_argument("--set-aside", action="store_true", help="keep files with bad values out instead of parking the batch")
+    load.add_argument("--tidy", metavar="DIR", help="then move loaded files to DIR/archive and rejected ones to DIR/rejected")
     repair = sub.add_parser("repair", help="correct parked values, so that the next load takes them in")
     repair.add_argument("--root", required=True, help="folder of the RAW, FLAT and HISTORY tables")
     repair.add_argument(
@@ -84,10 +86,12 @@ def main(argv: list[str] | None = None) -> int:
         from skyfold.sources import landing
 
         seed = spark.read.parquet(args.history) if args.history else None
-        run = ForecastLoad(spark, args.root, seed)
+        run = ForecastLoad(spark, args.root, seed, args.set_aside, by_name=not args.tidy)
         steps = [args.only] if args.only else STEPS
         history = run.run(landing.inventory_from_folder(spark, args.landing), _clock(args.clock), steps)
         print(f"HISTORY rows: {history.count()}")
+        if args.tidy:
+            print(f"moved files: {run.ingest.tidy(args.landing, args.tidy)}")
         for failure in run.failures:
             print(f"parked for retry: {failure}", file=sys.stderr)
         return 1 if run.failures else 0

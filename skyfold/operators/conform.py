@@ -122,6 +122,12 @@ def uncastable_values(flat: DataFrame) -> DataFrame:
     )
 
 
+def without_bad_files(flat: DataFrame, bad: DataFrame) -> DataFrame:
+    """FLAT rows but those of files with an uncastable value; ``bad`` lists these (see :func:`uncastable_values`)."""
+    files = bad.select(LOAD_DATE, "filename").distinct()
+    return join_small(with_load_date(flat), files, [LOAD_DATE, "filename"], "left_anti").select(*flat.columns)
+
+
 def correct(flat: DataFrame, corrections: DataFrame) -> DataFrame:
     """FLAT rows with single values replaced.
 

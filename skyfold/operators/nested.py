@@ -14,23 +14,39 @@ rows the long way and serve as its cross-check and as finer-grained building blo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold import spec
 from skyfold.functions import documents
 from skyfold.functions import jsontext as J
+from skyfold.functions.joins import join_small
 
 DAYS_PATH = "$.forecast.forecastday"
 
 
+#: Document ids leave this many bits for a row's place in its file.
+ROW_BITS = 40
+
+
 def with_document_id(raw: DataFrame, name: str = "doc_id") -> DataFrame:
     """Give every RAW row its own id (file names repeat, so they cannot serve).
 
-    The id is derived from the scan's partition and row position, so recomputing a lost
-    partition reproduces the same ids.
+    The id is made of the number of the row's table file and its place in that file. So every
+    scan gives a row the same id, whatever columns it reads and however it splits the files.
+    Rows that don't come straight from files are numbered by partition and position.
     """
-    return raw.withColumn(name, F.monotonically_increasing_id())
+    try:
+        placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return raw.withColumn(name, F.monotonically_increasing_id())
+    if len(raw.inputFiles()) == 1:
+        number = F.lit(0).cast("long")
+    else:
+        files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+        placed, number = join_small(placed, files, "_file"), F.col("_number").cast("long")
+    return placed.select(*raw.columns, (F.shiftleft(number, ROW_BITS) + F.col("_row")).alias(name))
 
 
 def _doc(raw: DataFrame) -> Column:
@@ -255,15 +271,28 @@ def location_astro_rows(raw: DataFrame) -> DataFrame:
 def flatten_by_joins(raw: DataFrame) -> DataFrame:
     """The branch-and-join form of :func:`flatten_forecast` (without the clock column).
 
-    All branches derive from one id'd reading of RAW; the ids are positional, so every
-    branch reproduces the same id for the same row.
+    Each branch reads RAW on its own; a row has the same id in all of them.
     """
     ided = with_document_id(raw)
     return join_location_hourly(join_location_astro(_located(ided), _astro_rows(ided)), _hourly_rows(ided))
 
 
-def document_profile(raw: DataFrame) -> DataFrame:
-    """Per RAW row: days, hours, FLAT rows it yields and how many survive the not-null rule."""
+def lost_documents(raw: DataFrame) -> DataFrame:
+    """RAW documents that HISTORY will have no row of: file, position in it (``doc_index``) and the reason."""
+    doc = _doc(raw)
+    reason = (
+        F.when(F.col("has_location"), "no hour has country, region, local time and time")
+        .when(doc.isNull(), "the document can't be parsed")
+        .otherwise("the document has no location")
+    )
+    index = F.col("doc_index") if "doc_index" in raw.columns else F.lit(None).cast("int").alias("doc_index")
+    return document_profile(raw, index).where("kept_rows = 0").select(
+        "filename", "doc_index", "created_ts", reason.alias("reason")
+    )
+
+
+def document_profile(raw: DataFrame, *more: Column) -> DataFrame:
+    """Per RAW row: days, hours, FLAT rows it yields and how many survive the not-null rule; and ``more``."""
     doc = _doc(raw)
     days = _days(doc)
     hours = _all_hours(days)
@@ -285,6 +314,7 @@ def document_profile(raw: DataFrame) -> DataFrame:
         n_hours.cast("int").alias("hours"),
         flat_rows.cast("int").alias("flat_rows"),
         kept_rows.cast("int").alias("kept_rows"),
+        *more,
     )
 
 

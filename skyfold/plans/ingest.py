@@ -9,6 +9,7 @@ folder and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from skyfold.operators import scd2
 from skyfold.plans.layers import DEFAULT_RUN_CLOCK
 from skyfold.session import fresh_work_dir
 from skyfold.sources import fetch, landing
+from skyfold.sources.files import list_files, move_files, write_files
 from skyfold.sources.store import AppendTable
 from skyfold.sources.tables import read_table
 
@@ -71,27 +73,48 @@ class IngestRun:
     Only files whose relative name is not in RAW yet are read, and none that an earlier run
     has judged, rejected and empty ones included, unless they were written again. So a second
     run over the same files adds nothing, and one after a stop neither loses nor doubles a file.
+    Where loaded files are moved away (see :meth:`tidy`), ``by_name`` should be off: a file
+    that lands under an old name is a new one there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, raw_seed: DataFrame | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, raw_seed: DataFrame | None = None, by_name: bool = True):
+        self.spark, self.by_name = spark, by_name
         self.raw = AppendTable(spark, f"{root}/raw", RAW_ROWS_SCHEMA, seed=raw_seed)
         self.rejected = AppendTable(spark, f"{root}/rejected", REJECTED_SCHEMA)
-        self.handled = AppendTable(spark, f"{root}/handled", spec.HANDLED_SCHEMA)
+        self._handled = AppendTable(spark, f"{root}/handled", spec.HANDLED_SCHEMA)
+
+    def handled(self) -> DataFrame:
+        """The files judged so far. A run counts once its RAW rows are committed, which comes last."""
+        return self._handled.read(self.raw.log.done_sources())
 
     def run(self, files: DataFrame, clock: dt.datetime | Column) -> bool:
         """Load pending files, stamped with ``clock`` (which may use ``modified_ts``); returns False when nothing was pending (the run is skipped)."""
-        unseen = join_small(files, self.handled.read(), ["path", "modified_ts"], "left_anti")
-        pending = landing.pending_files(unseen, self.raw.read())
+        pending = join_small(files, self.handled(), ["path", "modified_ts"], "left_anti")
+        if self.by_name:
+            pending = landing.pending_files(pending, self.raw.read())
         decoded = materialize(landing.decoded_files(pending))
         if decoded.limit(1).count() == 0:
             return False
         rows = scd2.enforce_raw_constraints(landing.documents_of(decoded, F.lit(clock)))
-        self.raw.append(rows)
-        self.rejected.append(landing.rejected_files(decoded))
-        self.handled.append(decoded.select("path", "modified_ts"))
+        source = uuid.uuid4().hex[:12]
+        self._handled.append(decoded.select("path", "modified_ts", F.col("_d.accepted").alias("accepted")), source)
+        self.rejected.append(landing.rejected_files(decoded), source)
+        self.raw.append(rows, source)
         return True
 
+    def tidy(self, landing_root: str, root: str) -> int:
+        """Move judged files out of the landing folder: loaded ones to ``root/archive``, rejected ones to ``root/rejected``.
+
+        Returns how many were moved. A run that stopped midway is finished by the next.
+        """
+        present = landing.inventory_from_folder(self.spark, landing_root).select("path", "modified_ts")
+        judged = present.join(self.handled(), ["path", "modified_ts"]).select(
+            landing.relative_name(F.col("path")).alias("relpath"),
+            F.unix_millis("modified_ts").alias("modified"),
+            F.concat_ws("/", F.when(F.col("accepted"), "archive").otherwise("rejected"), landing.relative_name(F.col("path"))).alias("target"),
+        )
+        return move_files(judged.distinct(), landing_root, root)
+
 
 def ingest_landed_files(spark: SparkSession, data_dir: str, clock: dt.datetime = DEFAULT_RUN_CLOCK) -> DataFrame:
     """RAW rows of every accepted landed file, loaded into a fresh RAW table."""
@@ -108,6 +131,28 @@ def refresh_ingest(spark: SparkSession, data_dir: str, clock: dt.datetime = DEFA
     return job.raw.read().where(F.col("doc_index").isNotNull())
 
 
+def archive_landing(spark: SparkSession, data_dir: str, clock: dt.datetime = DEFAULT_RUN_CLOCK) -> DataFrame:
+    """The landing, archive and rejected folders after a load at ``clock`` and the later arrivals.
+
+    The recorded writes are replayed into a real folder: those before the clock, then, once the
+    load has moved its files away, the others.
+    """
+    root = fresh_work_dir(spark, "archive")
+    late = F.col("modified_ts") >= F.lit(clock)
+    job = IngestRun(spark, root, by_name=False)
+
+    def land(writes: DataFrame) -> None:
+        rows = landing.latest_writes(writes).select(landing.relative_name(F.col("path")).alias("relpath"), "content")
+        write_files(rows, f"{root}/files/landing").count()
+
+    files = _files(spark, data_dir)
+    land(files.where(~late))
+    job.run(landing.inventory_from_folder(spark, f"{root}/files/landing"), clock)
+    job.tidy(f"{root}/files/landing", f"{root}/files")
+    land(files.where(late))
+    return list_files(spark, f"{root}/files")
+
+
 # ---- fetching -------------------------------------------------------------------------------
 
 

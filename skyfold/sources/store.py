@@ -108,8 +108,10 @@ class AppendTable:
         self.seed = seed
         self.log = CommitLog(spark, self.root)
 
-    def read(self) -> DataFrame:
-        paths = [f"{self.root}/{c.folder}" for c in self.log.commits() if c.has_data]
+    def read(self, sources: set[str] | None = None) -> DataFrame:
+        """All rows, or those that the given sources have committed."""
+        wanted = [c for c in self.log.commits() if c.has_data and (sources is None or c.source in sources)]
+        paths = [f"{self.root}/{c.folder}" for c in wanted]
         parts = []
         if self.seed is not None:
             parts.append(conform_to(self.seed, self.schema))

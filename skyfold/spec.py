@@ -183,4 +183,31 @@ REJECTED_SCHEMA = T.StructType(
 )
 
 # Files that an ingest has judged, whatever came of it.
-HANDLED_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_ts", T.TimestampType())])
+HANDLED_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_ts", T.TimestampType()),
+        T.StructField("accepted", T.BooleanType()),
+    ]
+)
+
+# RAW documents that give HISTORY no row, with the reason.
+LOST_SCHEMA = T.StructType(
+    [
+        T.StructField("filename", T.StringType()),
+        T.StructField("doc_index", T.IntegerType()),
+        T.StructField("created_ts", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# Values that kept a file out of HISTORY, with how many rows have them.
+QUARANTINED_SCHEMA = T.StructType(
+    [
+        T.StructField("load_date", T.DateType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from skyfold import spec
 from skyfold.functions.joins import materialize
-from skyfold.operators import nested, scd2
+from skyfold.operators import conform, nested, scd2
 from skyfold.sources import landing
 from skyfold.sources.store import AppendTable, HistoryTable
 
@@ -128,10 +128,14 @@ def _relative(batch: DataFrame, root: str) -> DataFrame:
 
 
 class RawToFlat:
-    """RAW -> FLAT: flatten new RAW rows (plus parked ones) and append them to FLAT."""
+    """RAW -> FLAT: flatten new RAW rows (plus parked ones) and append them to FLAT.
+
+    Documents that HISTORY will have no row of are listed in ``lost``, if given.
+    """
 
     def __init__(self, spark: SparkSession, raw: AppendTable, flat: AppendTable, checkpoint: str,
-                 clock: Callable[[], dt.datetime | Column] = _now):
+                 clock: Callable[[], dt.datetime | Column] = _now, lost: AppendTable | None = None):
+        self.lost = lost
         self.spark, self.raw, self.flat, self.checkpoint, self.clock = spark, raw, flat, checkpoint, clock
         self.errors: list[str] = []
         self.batches = 0
@@ -142,21 +146,23 @@ class RawToFlat:
     def _process(self, new_rows: DataFrame | None, source: str) -> None:
         if source in self.flat.log.done_sources():
             return
-        queue = self.flat.queue(spec.RAW_SCHEMA)
-        work = queue if new_rows is None else new_rows.select(*spec.RAW_SCHEMA.names).unionByName(queue)
+        queue = self.flat.queue(self.raw.schema)
+        work = queue if new_rows is None else new_rows.select(*self.raw.schema.names).unionByName(queue)
         work = materialize(work)
         try:
+            if self.lost is not None:
+                self.lost.append(nested.lost_documents(work), source=source)
             self.flat.append(self.transform(work, self.clock()), source=source)
         except Exception as err:
-            self.flat.park(work, spec.RAW_SCHEMA, source=source)
+            self.flat.park(work, self.raw.schema, source=source)
             self.errors.append(f"batch {source}: {type(err).__name__}: {err}")
             log.error("RAW -> FLAT batch %s failed and was parked for retry: %s", source, err)
         self.batches += 1
 
     def run(self) -> None:
-        stream = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(spec.RAW_SCHEMA).parquet(self.raw.stream_path())
+        stream = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE).schema(self.raw.schema).parquet(self.raw.stream_path())
         run_available(stream, lambda df, i: self._process(df, f"s{i}"), self.checkpoint)
-        if self.batches == 0 and self.flat.queue(spec.RAW_SCHEMA).limit(1).count():
+        if self.batches == 0 and self.flat.queue(self.raw.schema).limit(1).count():
             self._process(None, f"retry-{uuid.uuid4().hex[:8]}")
         if self.errors:
             raise StageFailed("; ".join(self.errors))
@@ -172,10 +178,15 @@ class FlatToHistory:
     A micro-batch that holds several load dates (a catch-up run) is written in one pass, and each
     load date becomes a HISTORY commit of its own, in date order. A restart inside the micro-batch
     resumes at the first uncommitted date.
+
+    With ``quarantine``, an uncastable value keeps only its own file out of HISTORY: the value is
+    listed there, and the rest of the batch is loaded.
     """
 
     def __init__(self, spark: SparkSession, flat: AppendTable, history: HistoryTable, checkpoint: str,
-                 batcher: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
+                 batcher: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                 quarantine: AppendTable | None = None):
+        self.quarantine = quarantine
         self.spark, self.flat, self.history, self.checkpoint = spark, flat, history, checkpoint
         self.batcher = batcher or (lambda new, queue: scd2.daily_batches(new, "09:20", queue=queue))
         self.errors: list[str] = []
@@ -189,6 +200,10 @@ class FlatToHistory:
         work = self.batcher(new_rows, self.history.queue())
         self.batches += 1
         try:
+            if self.quarantine is not None:
+                bad = materialize(conform.uncastable_values(work))
+                self.quarantine.append(bad, source=source)
+                work = conform.without_bad_files(work, bad)
             result = self.history.apply(work, source=source)
         except Exception as err:
             self.history.park(work, source=source)
@@ -226,8 +241,6 @@ def report_load(work: DataFrame, result: scd2.LoadResult) -> str | None:
 
 def _describe_failure(work: DataFrame, failed_seq) -> str:
     """Name a column, text and file of the first uncastable value of the failing batch."""
-    from skyfold.operators import conform
-
     batch = work.where(F.col(scd2.SEQ) == F.lit(failed_seq))
     bad = conform.uncastable_values(batch).limit(1).collect()
     day = batch.agg(F.min(scd2.DAY)).first()[0]
