@@ -1,8 +1,9 @@
 """Typing rules applied when FLAT text becomes HISTORY columns.
 
-* Numbers: the text, trimmed of blanks, is a decimal with optional sign, fraction and
-  exponent, rounded half away from zero to two places. Anything else, or a rounded
-  magnitude of 10^10 or more, is uncastable. NULL stays NULL.
+* Numbers: the text, trimmed of spaces, tabs and line ends, is a decimal of the digits 0 to 9 with
+  optional sign, fraction and exponent, rounded half away from zero to two places. Anything
+  else, digits of other scripts included, or a rounded magnitude of 10^10 or more, is
+  uncastable. NULL stays NULL.
 * Hour time: ``yyyy-MM-dd H:mm`` or ``yyyy-MM-dd HH:mm``; the wall clock is read in a
   given zone (UTC by default), independently of the session time zone. A wall time
   skipped by a clock change moves forward by the gap; a repeated one takes the earlier
@@ -21,7 +22,8 @@ TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2})\z"
 
 def to_decimal(text: Column) -> Column:
     """decimal(12,2) value of numeric text, or NULL when it is NULL or uncastable."""
-    return text.try_cast(spec.DECIMAL)
+    ascii_only = F.octet_length(text) == F.char_length(text)  # Spark would read any script's digits
+    return F.when(ascii_only, text.try_cast(spec.DECIMAL))
 
 
 def decimal_uncastable(text: Column) -> Column:

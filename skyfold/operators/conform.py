@@ -7,9 +7,11 @@ uncastable kept value fails the row's whole batch.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyfold import spec
 from skyfold.functions import casts
@@ -74,16 +76,46 @@ def stamp_columns(clock: Column, first_date: Column) -> list[Column]:
     ]
 
 
-def conform_daily(flat: DataFrame, hh_mm: str = "09:20", zone: str = "UTC") -> DataFrame:
-    """Each UTC load date of FLAT is a batch judged alone; rows of failing batches are left out.
+def first_uncastable(df: DataFrame) -> Column:
+    """``struct<column_name, text>`` of the row's first checked column with uncastable text, or NULL."""
+    bad = lambda c: casts.time_uncastable(F.col(c)) if c == "time" else casts.decimal_uncastable(F.col(c))
+    return F.coalesce(*[F.when(bad(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"))) for c in CHECKED_COLUMNS])
+
+
+@dataclass(frozen=True)
+class DayVerdict:
+    """How a UTC load date fares: rows without a required field, and what blocks the others, if anything."""
+
+    day: dt.date
+    dropped: int
+    column_name: str | None
+    text: str | None
+    filename: str | None
+
+    @property
+    def fails(self) -> bool:
+        return self.column_name is not None
+
 
-    The set of failing dates is tiny (at most one row per day) and is joined back as a
-    broadcast, so the rows themselves are never shuffled.
+def judge_days(flat: DataFrame) -> list[DayVerdict]:
+    """The verdict on each load date, in one aggregation."""
+    rows = with_load_date(flat).select(
+        LOAD_DATE, "filename", kept(flat).alias("_kept"), F.when(kept(flat), first_uncastable(flat)).alias("_bad")
+    )
+    found = F.when(F.col("_bad").isNotNull(), F.struct("_bad.column_name", "_bad.text", "filename"))
+    days = rows.groupBy(LOAD_DATE).agg(F.count_if(~F.col("_kept")).alias("dropped"), F.min(found).alias("_first"))
+    return [DayVerdict(*r) for r in days.select(LOAD_DATE, "dropped", "_first.*").orderBy(LOAD_DATE).collect()]
+
+
+def conform_daily(flat: DataFrame, verdicts: list[DayVerdict], hh_mm: str = "09:20", zone: str = "UTC") -> DataFrame:
+    """Kept FLAT rows as HISTORY rows. Each UTC load date is a batch; those that fail are left out.
+
+    A batch must be judged as a whole before any of its rows can pass, so ``verdicts`` (see
+    :func:`judge_days`) come from a pass of their own; the rows are never shuffled.
     """
-    rows = with_load_date(require_not_null(flat)).withColumn("_bad", uncastable_flag(flat))
-    bad_dates = rows.where("_bad").select(LOAD_DATE).distinct()
-    good = rows.join(F.broadcast(bad_dates), LOAD_DATE, "left_anti")
     day = F.col(LOAD_DATE)
+    failed = [v.day for v in verdicts if v.fails]
+    good = with_load_date(require_not_null(flat)).where(~day.isin(failed) if failed else F.lit(True))
     return good.select(*typed_columns(zone), *stamp_columns(casts.batch_clock(day, hh_mm), day))
 
 
@@ -197,9 +229,8 @@ def sort_forecasts(flat: DataFrame) -> DataFrame:
 
     ``pos`` is 1 plus the number of rows strictly earlier, so equal keys share it. The rank
     is computed without gathering all rows in one task: rows are first counted per
-    distinct sort key (map-side combine), the keys are range-partitioned and sorted, each
-    partition's total is summed into an offset (one number per partition), and each
-    partition then ranks its keys locally. Rows meet their key's rank in an equi-join.
+    distinct sort key (map-side combine), the keys are range-partitioned, each range's total is
+    summed into an offset (one number per range), and a window ranks the keys of each range. Rows meet their key's rank in an equi-join.
     """
     rows = valid_timed_rows(flat).select(*SORT_KEY, "filename")
     keys = rows.groupBy(*SORT_KEY).agg(F.count(F.lit(1)).alias("_n"))
@@ -212,31 +243,18 @@ def rank_sorted_keys(keys: DataFrame) -> DataFrame:
     spark = keys.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = materialize(
-        keys.repartitionByRange(n_parts, *_sort_order())
-        .sortWithinPartitions(*_sort_order())
-        .withColumn("_part", F.spark_partition_id())
+        keys.repartitionByRange(n_parts, *_sort_order()).withColumn("_part", F.spark_partition_id())
     )
     totals = parted.groupBy("_part").agg(F.sum("_n").alias("_total"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select("_part", (F.sum("_total").over(w) - F.col("_total")).alias("_offset"))
-    schema = T.StructType(parted.schema.fields + [T.StructField("_before", T.LongType())])
-    with_local = parted.mapInPandas(_running_total_before, schema)
+    before = Window.partitionBy("_part").orderBy(*_sort_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_local = parted.withColumn("_before", F.sum("_n").over(before) - F.col("_n"))
     return with_local.join(F.broadcast(offsets), "_part").select(
         *SORT_KEY, (F.col("_offset") + F.col("_before") + 1).cast("long").alias("pos")
     )
 
 
-def _running_total_before(batches):
-    """Within one sorted partition: the sum of ``_n`` over all earlier keys."""
-    running = 0
-    for pdf in batches:
-        total = pdf["_n"].cumsum() + running
-        pdf["_before"] = (total - pdf["_n"]).astype("int64")
-        if len(pdf):
-            running = int(total.iloc[-1])
-        yield pdf
-
-
 def late_arrivals(flat: DataFrame) -> DataFrame:
     """Loads whose newest forecast date is earlier than the location's previous load's.
 

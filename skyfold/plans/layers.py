@@ -7,6 +7,7 @@ needs and returns a DataFrame; nothing is collected except tiny per-batch aggreg
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from skyfold.sources.store import HistoryTable
 from skyfold.sources.tables import as_flat, read_table
 from skyfold.streaming.stages import report_load
 
+log = logging.getLogger(__name__)
+
 # Run clock used when a job is not given one: a morning load in the feed's span.
 DEFAULT_RUN_CLOCK = dt.datetime(2026, 3, 1, 9, 20, tzinfo=dt.timezone.utc)
 
@@ -126,8 +129,18 @@ def sort_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily FLAT batch cast and stamped into HISTORY rows; failing batches give none."""
-    return conform.conform_daily(_flat(spark, data_dir), DAILY_BATCH_TIME)
+    """Each daily FLAT batch cast and stamped into HISTORY rows; failing batches give none.
+
+    Failing batches and dropped rows are logged.
+    """
+    flat = _flat(spark, data_dir)
+    verdicts = conform.judge_days(flat)
+    for v in verdicts:
+        if v.dropped:
+            log.warning("FLAT batch of %s: %d rows dropped for a missing required field", v.day, v.dropped)
+        if v.fails:
+            log.error("FLAT batch of %s fails: column %s holds uncastable text %r in file %s", v.day, v.column_name, v.text, v.filename)
+    return conform.conform_daily(flat, verdicts, DAILY_BATCH_TIME)
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,17 +199,22 @@ def scd2_insert(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame
 
 
 def scd2_apply(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
-    """HISTORY after one day's FLAT batch: expire its locations and add its rows, or change nothing."""
-    history, _ = scd2.apply_batches(_history(spark, data_dir), _one_day(spark, data_dir, load_date))
-    return history
+    """The stored HISTORY after one day's FLAT batch, in one commit: its locations expire and its rows are added.
 
+    A failing batch is parked and changes nothing.
+    """
+    table = HistoryTable(spark, f"{fresh_work_dir(spark, 'apply')}/history", seed=_history(spark, data_dir))
+    work = _one_day(spark, data_dir, load_date)
+    report_load(work, table.apply(work, source="batch"))
+    return table.read()
 
-def replayed_history(spark: SparkSession, data_dir: str) -> HistoryTable:
-    """A stored HISTORY after every daily FLAT batch, each a commit of its own.
+
+def replayed_history(spark: SparkSession, data_dir: str, seed: DataFrame | None = None) -> HistoryTable:
+    """A stored HISTORY after every daily FLAT batch, each a commit of its own, on top of ``seed``.
 
     The first failing batch and all later ones wait in its retry queue; what failed is logged.
     """
-    table = HistoryTable(spark, f"{fresh_work_dir(spark, 'history')}/history", seed=_history(spark, data_dir))
+    table = HistoryTable(spark, f"{fresh_work_dir(spark, 'history')}/history", seed=seed)
     table.park(read_table(spark, data_dir, "flat_rerun"), source="earlier-run")
     work = scd2.daily_batches(_flat(spark, data_dir), DAILY_BATCH_TIME, queue=table.queue())
     report_load(work, table.apply(work, source="replay"))
@@ -205,7 +223,7 @@ def replayed_history(spark: SparkSession, data_dir: str) -> HistoryTable:
 
 def flat_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """HISTORY after loading every daily FLAT batch in date order (failing ones parked)."""
-    return replayed_history(spark, data_dir).read()
+    return replayed_history(spark, data_dir, _history(spark, data_dir)).read()
 
 
 def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +231,7 @@ def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The queue runs as one batch on the day after the last FLAT load.
     """
-    table = replayed_history(spark, data_dir)
+    table = replayed_history(spark, data_dir, _history(spark, data_dir))
     table.correct_queue()
     last = _flat(spark, data_dir).agg(F.max(casts.utc_date(F.col("dw_createts")))).first()[0]
     if last is not None:
@@ -248,10 +266,8 @@ def document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FLAT rows left in the retry queue after replaying every daily batch."""
-    flat = _flat(spark, data_dir)
-    work = scd2.daily_batches(flat, DAILY_BATCH_TIME, queue=read_table(spark, data_dir, "flat_rerun"))
-    return scd2.parked_rows(work, scd2.first_failing_batch(work)).select(*spec.FLAT_COLUMNS)
+    """The stored retry queue after replaying every daily batch."""
+    return replayed_history(spark, data_dir).queue()
 
 
 def queue_report(spark: SparkSession, data_dir: str) -> DataFrame:

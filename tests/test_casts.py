@@ -16,6 +16,7 @@ from skyfold.functions import jsontext as J
         ("1.005", Decimal("1.01")), ("-1.005", Decimal("-1.01")), ("2.675", Decimal("2.68")),
         ("1e2", Decimal("100.00")), ("  7  ", Decimal("7.00")), ("", None), ("abc", None),
         ("true", None), ("NaN", None), ("9999999999.995", None), ("9999999999.994", Decimal("9999999999.99")),
+        ("\t7\r\n", Decimal("7.00")), ("+.5", Decimal("0.50")), ("١٢", None), ("７", None), ("\u00a07", None), ("1_000", None), ("1 2", None),
     ],
 )
 def test_decimal(spark, text, value):
