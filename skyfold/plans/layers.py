@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyfold import spec
 from skyfold.functions import casts
-from skyfold.operators import conform, nested, scd2, weather
+from skyfold.operators import conform, nearest, nested, scd2, weather
 from skyfold.session import fresh_work_dir
 from skyfold.sources import catalog
 from skyfold.sources.store import HistoryTable
@@ -255,11 +255,45 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.daily_weather(flat_to_history(spark, data_dir))
 
 
+def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken spells of forecast rain, by location."""
+    return weather.rain_spells(flat_to_history(spark, data_dir))
+
+
+def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FLAT files whose metric and imperial values contradict each other."""
+    return weather.unit_mismatches(_flat(spark, data_dir))
+
+
+def nearest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current forecast nearest to every place, fetched for it or not."""
+    return nearest.nearest_forecast(read_table(spark, data_dir, "places"), _history(spark, data_dir))
+
+
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far temperature forecasts were off, by the hours they looked ahead."""
     return weather.forecast_accuracy(_raw(spark, data_dir))
 
 
+def correct_temperatures(
+    spark: SparkSession, data_dir: str, since=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Temperature forecasts issued from ``since`` on, corrected by how earlier ones erred.
+
+    What was learned is stored as a table of one row, which ``weather.corrected_temperature`` applies.
+    """
+    pairs = weather.forecast_pairs(_raw(spark, data_dir))
+    path = fresh_work_dir(spark, "temperature-correction")
+    weather.learn_correction(pairs.where(F.col("at") < since.timestamp())).write.parquet(path)
+    log.info("the learned correction is in %s", path)
+    instant = lambda c: F.timestamp_micros((F.col(c) * 1_000_000).cast("long"))
+    return pairs.where(F.col("issued") >= since.timestamp()).select(
+        "country", "region", instant("issued").alias("issued_ts"), instant("start").alias("hour_ts"),
+        instant("at").alias("observed_ts"), F.col("forecast").alias("forecast_c"), F.col("observed").alias("observed_c"),
+        weather.corrected_temperature(spark.read.parquet(path).first()).alias("corrected_c"),
+    )
+
+
 def document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and JSON type in the RAW documents, and whether FLAT uses it."""
     return nested.document_schema(_raw(spark, data_dir))

@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from datafolder import data_root
 from oracle import assert_same, duck_rows
-from skyfold.operators import nested, weather
+from skyfold.operators import nearest, nested, weather
 from skyfold.plans import ingest, layers
 from skyfold.sources import fetch
 
@@ -107,3 +108,42 @@ def test_feed_replay_keeps_each_fetch_once(spark, small_dir):
     # A run takes what was fetched before its clock, so no row is loaded before its file landed.
     assert loaded.where("date_format(dw_create_ts, 'yyyy/MM/dd') < substring(dw_source_create_nm, 1, 10)").count() == 0
     assert loaded.where("date_format(dw_create_ts, 'HH:mm') <> '09:20'").count() == 0
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_spells_units_and_nearest_sites_equal_sql(spark, size):
+    folder = str(data_root() / size)
+    table = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
+    assert_same(weather.rain_spells(table("forecast_history")), folder, weather.RAIN_SPELLS_SQL)
+    assert_same(weather.unit_mismatches(table("flat_forecasts")), folder, weather.UNIT_MISMATCHES_SQL)
+    assert_same(nearest.nearest_forecast(table("places"), table("forecast_history")), folder, nearest.NEAREST_FORECAST_SQL)
+
+
+def test_nearest_site_across_the_date_line_and_the_pole(spark):
+    # Sites and places made up for the test.
+    sites = [("A", 0.0, 179.9), ("B", 0.0, -170.0), ("C", 89.9, 10.0), ("D", 0.0, 179.9), ("E", 95.0, 0.0)]
+    history = spark.createDataFrame(sites, "country string, latitude double, longitude double").selectExpr(
+        "country", "'r' region", "cast(latitude as decimal(12,2)) latitude", "cast(longitude as decimal(12,2)) longitude",
+        "date '2026-01-01' forecast_date", "cast(1 as decimal(12,2)) temp_c", "date '9999-12-31' dw_last_effective_dt", "true dw_current_version_ind",
+    )
+    places = [(1, 0.0, -179.9), (2, 89.9, -170.0), (3, -60.0, 0.0), (4, 91.0, 0.0), (5, float("nan"), 0.0), (6, None, 1.0)]
+    table = spark.createDataFrame(places, "place_id long, lat double, lon double")
+    found = {r.place_id: (r.country, r.distance_km) for r in nearest.nearest_forecast(table, history).collect()}
+    assert found[1] == ("A", 22.239) and found[2] == ("C", 22.239)
+    assert found[3][0] == "B"
+    assert found[4] == found[5] == found[6] == (None, None)
+    empty = nearest.nearest_forecast(table, history.limit(0)).collect()
+    assert len(empty) == 6 and all(r.country is None for r in empty)
+
+
+def test_correction_lowers_the_error_of_later_forecasts(spark):
+    rows = layers.correct_temperatures(spark, str(data_root() / "sf0.1")).collect()
+    error = lambda c: sum(abs(r[c] - r.observed_c) for r in rows)
+    assert len(rows) > 50 and error("corrected_c") < 0.8 * error("forecast_c")
+    assert min(r.issued_ts for r in rows).isoformat() >= "2026-03-01"
+
+
+def test_nothing_learned_changes_nothing(spark):
+    pairs = spark.createDataFrame([(5.0, 4.0, 7.0)], "forecast double, level double, observed double")
+    learned = weather.learn_correction(pairs.limit(0)).first()
+    assert pairs.select(weather.corrected_temperature(learned)).first()[0] == 5.0
