@@ -19,64 +19,143 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.joins import materialize
 from skyfold.llm.memory import frees_memory
-from skyfold.llm.text import covered, word_hashes, word_spans
+from skyfold.llm.text import word_hashes, word_spans
 
 #: After lower-casing: digits, a-z and everything beyond ASCII.
 IN_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 #: Bytes of text that one suffix array covers, and of benchmark text that a task holds at once.
 SHARD_BYTES = 4 << 20
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+#: Bytes of a symbol, and benchmark windows looked up at once.
 SYMBOL = 4
+LOOKUPS = 1 << 16
 
 
-def item_words(text: str) -> list[int]:
+def item_words(text: str) -> np.ndarray:
     data = b" " + text.encode().lower() + b" "
-    return word_hashes(data, *word_spans(np.frombuffer(data, np.uint8), IN_WORD)).tolist()
+    return word_hashes(data, *word_spans(np.frombuffer(data, np.uint8), IN_WORD))
+
+
+def suffix_order(symbols: np.ndarray) -> np.ndarray:
+    """The positions of ``symbols`` in the order of what follows them.
+
+    Each pass sorts by twice as many symbols as the one before, so memory doesn't depend on
+    how long the suffixes are.
+    """
+    rank, reach = symbols.astype(np.int64), 1
+    while True:
+        after = np.zeros_like(rank)
+        after[:-reach] = rank[reach:] + 1
+        keys = (rank << 32) + after
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        steps = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
+        rank[order] = steps
+        reach *= 2
+        if steps[-1] == len(steps) - 1 or reach >= len(steps):
+            return order
+
+
+def window_keys(symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` symbols from each of ``starts``, a row each."""
+    return np.lib.stride_tricks.sliding_window_view(symbols, width)[starts]
+
+
+def as_strings(keys: np.ndarray) -> np.ndarray:
+    """Rows of big-endian symbols as byte strings, which sort in the same order."""
+    return np.ascontiguousarray(keys).view(f"S{keys.shape[1] * SYMBOL}").ravel()
 
 
 class BenchmarkIndex:
-    """The benchmark's windows and suffixes as strings of 4-byte symbols, one for each distinct word."""
+    """The benchmark's suffix array and its distinct windows, over one array of symbols.
+
+    Every distinct word has a symbol from 1 on. Items are kept apart by ``width`` zeros, which
+    also fill up the windows of shorter items. Items of the same words are stored once.
+    """
 
     def __init__(self, items: list[tuple[str, str]], width: int):
-        words = [(item_id, found) for item_id, text in items if (found := item_words(text))]
-        self.vocabulary = np.unique(np.array([w for _, found in words for w in found], np.uint64))
-        self.items_of = defaultdict(set)
-        suffixes = set()
-        for item_id, found in words:
-            symbols = (np.searchsorted(self.vocabulary, np.array(found, np.uint64)) + 1).astype(">u4").tobytes()
-            size = min(width, len(found))
-            for i in range(len(found) - size + 1):
-                self.items_of[symbols[i * SYMBOL : (i + size) * SYMBOL]].add(item_id)
-                suffixes.add(symbols[i * SYMBOL :])
-        self.suffixes = sorted(suffixes)
-        self.longest = max(map(len, suffixes), default=0) // SYMBOL
-        self.shortest = min(map(len, self.items_of), default=0) // SYMBOL
-
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
+        ids = defaultdict(list)
+        for item_id, text in items:
+            if len(found := item_words(text)):
+                ids[found.tobytes()].append(item_id)
+        self.width = width
+        self.item_ids = list(ids.values())
+        texts = [np.frombuffer(words, np.uint64) for words in ids]
+        sizes = np.array([len(t) for t in texts], np.int64)
+        self.shortest = min(width, int(sizes.min(initial=width)))
+        self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts]))
+        gap = np.zeros(width, np.uint64)
+        joined = np.concatenate([gap, *(part for t in texts for part in (np.searchsorted(self.vocabulary, t) + 1, gap))])
+        self.symbols = joined.astype(">u4")
+        self.packed = self.symbols.tobytes()
+        order = suffix_order(self.symbols)
+        self.suffixes = order[self.symbols[order] > 0].astype(np.int32)
+
+        # Equal windows are neighbours in the suffix array.
+        counts = np.maximum(sizes - width, 0) + 1
+        owner = np.full(len(joined), -1, np.int32)
+        first = width + np.cumsum(sizes + width) - sizes - width
+        for item, (start, count) in enumerate(zip(first.tolist(), counts.tolist())):
+            owner[start : start + count] = item
+        starts = self.suffixes[owner[self.suffixes] >= 0]
+        self.owners = owner[starts]
+        keys = as_strings(window_keys(self.symbols, starts, width))
+        fresh = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+        self.windows = starts[fresh]
+        self.bounds = np.append(fresh, len(starts))
+
+    def symbols_of(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's symbol; 0 if the benchmark doesn't have it."""
         if not len(self.vocabulary):
-            return np.zeros(len(hashes), np.int64)
+            return np.zeros(len(hashes), ">u4")
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at + 1, 0)
-
-    def match_length(self, key: bytes) -> int:
-        """Words that ``key`` has in common with the benchmark suffix most like it."""
-        i = bisect_left(self.suffixes, key)
-        return max(shared_words(key, other) for other in self.suffixes[max(i - 1, 0) : i + 1])
+        return np.where(self.vocabulary[at] == hashes, at + 1, 0).astype(">u4")
+
+    def find_windows(self, array: np.ndarray):
+        """``(window, low, high)`` of the windows that begin the sorted strings ``array[low:high]``."""
+        for i in range(0, len(self.windows), LOOKUPS) if len(array) else ():
+            keys = window_keys(self.symbols, self.windows[i : i + LOOKUPS], self.width)
+            above = as_strings(np.where(keys == 0, 0xFFFFFFFF, keys).astype(">u4"))  # a short item may go on in any way
+            low = np.searchsorted(array, as_strings(keys))
+            near = np.flatnonzero(array[np.minimum(low, len(array) - 1)] <= above)
+            high = np.searchsorted(array, above[near], "right")
+            some = low[near] < high
+            yield near[some] + i, low[near][some], high[some]
+
+    def items_with(self, window: int) -> set:
+        """The ids of all items that hold a window."""
+        owners = self.owners[self.bounds[window] : self.bounds[window + 1]].tolist()
+        return {item_id for item in set(owners) for item_id in self.item_ids[item]}
+
+    def match_length(self, words: bytes) -> int:
+        """How many of ``words``, from the first on, stand in a row in the benchmark."""
+        size = len(words)
+        following = lambda i: self.packed[i * SYMBOL : i * SYMBOL + size]
+        place = bisect_left(self.suffixes, words, key=following)
+        return max(shared_words(words, following(i)) for i in self.suffixes[max(place - 1, 0) : place + 1].tolist())
+
+    def longest_match(self, words: bytes) -> int:
+        """The most of ``words``, all known to the benchmark, that stand there in a row."""
+        size, best, start = len(words) // SYMBOL, 0, 0
+        while size - start > best:
+            end = start + self.match_length(words[start * SYMBOL :])
+            best = max(best, end - start)
+            # The next match that isn't part of this one holds the word at ``end``; find where it starts.
+            before, start = start, end
+            while start - before > 1:
+                middle = (before + start) // 2
+                if self.match_length(words[middle * SYMBOL : (end + 1) * SYMBOL]) == end + 1 - middle:
+                    start = middle
+                else:
+                    before = middle
+        return best
 
 
 def shared_words(a: bytes, b: bytes) -> int:
+    """How many symbols ``a`` and ``b`` have in common from the first on."""
     size = min(len(a), len(b)) // SYMBOL
-    if a[: size * SYMBOL] == b[: size * SYMBOL]:
-        return size
-    low, high = 0, size  # the first ``low`` symbols agree, the first ``high`` don't
-    while high - low > 1:
-        middle = (low + high) // 2
-        if a[: middle * SYMBOL] == b[: middle * SYMBOL]:
-            low = middle
-        else:
-            high = middle
-    return low
+    differ = np.frombuffer(a, "<u4", size) != np.frombuffer(b, "<u4", size)
+    return int(differ.argmax()) if differ.any() else size
 
 
 def search_shard(texts: list[bytes], index: BenchmarkIndex) -> list[tuple[int, list[dict], list[str], int]]:
@@ -85,46 +164,46 @@ def search_shard(texts: list[bytes], index: BenchmarkIndex) -> list[tuple[int, l
     starts, ends = word_spans(np.frombuffer(data, np.uint8), IN_WORD)
     begins = np.cumsum([1, *(len(t) + 1 for t in texts)])
     first = np.searchsorted(starts, begins)  # each text's first word
-    symbols = index.symbols(word_hashes(data, starts, ends))
-    n = len(symbols)
+    symbols = index.symbols_of(word_hashes(data, starts, ends))
+    n, width = len(symbols), index.width
 
     stops = symbols == 0  # a match can't hold this word
     breaks = np.union1d(np.flatnonzero(stops), first)  # nor go on at this one
     at_break = np.zeros(n + 1, np.int64)
     at_break[breaks] = 1
     so_far = np.cumsum(at_break)
-    m = max(index.shortest, 1)
+    m = index.shortest
     places = np.flatnonzero(~stops[: max(n - m + 1, 0)] & (so_far[m - 1 : n] == so_far[: max(n - m + 1, 0)]))
-    limits = np.minimum(breaks[np.searchsorted(breaks, places, "right")], places + index.longest) if len(places) else places
 
-    packed = symbols.astype(">u4").tobytes()
-    keys = [packed[a * SYMBOL : b * SYMBOL] for a, b in zip(places.tolist(), limits.tolist())]
-    order = sorted(range(len(keys)), key=keys.__getitem__)
-    array, places = [keys[i] for i in order], places[order]
+    # The suffix array: no window is longer than ``width``, so that many words decide the order.
+    keys = window_keys(np.pad(symbols, (0, width)), places, width)
+    keys[np.arange(width) >= (breaks[np.searchsorted(breaks, places, "right")] - places)[:, None]] = 0
+    array = as_strings(keys)
+    order = np.argsort(array)
+    array, places = array[order], places[order]
 
-    hits, widths = [], []
+    steps = np.zeros(n + 1, np.int64)
     items: dict[int, set] = defaultdict(set)
-    longest: dict[int, int] = defaultdict(int)
-    for window, item_ids in index.items_of.items() if array else ():
-        low = bisect_left(array, window)
-        high = bisect_left(array, window + b"\xff" * SYMBOL, low)
-        if low < high:
-            found = places[low:high]
-            hits.append(found)
-            widths.append(np.full(high - low, len(window) // SYMBOL))
-            for key, doc in zip(array[low:high], (np.searchsorted(first, found, "right") - 1).tolist()):
+    for windows, low, high in index.find_windows(array):
+        sizes = (window_keys(index.symbols, index.windows[windows], width) > 0).sum(axis=1)
+        for window, size, a, b in zip(windows.tolist(), sizes.tolist(), low.tolist(), high.tolist()):
+            found = places[a:b]
+            steps[found] += 1
+            steps[found + size] -= 1
+            item_ids = index.items_with(window)
+            for doc in set((np.searchsorted(first, found, "right") - 1).tolist()):
                 items[doc] |= item_ids
-                longest[doc] = max(longest[doc], index.match_length(key))
 
-    inside = covered(np.concatenate(hits), np.concatenate(widths), n) if hits else None
+    inside = np.cumsum(steps[:n]) > 0
     out = []
     for doc, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-        spans = []
+        spans, longest = [], 0
         if doc in items:
             flags = np.concatenate([[False], inside[a:b], [False]])
             edges = np.flatnonzero(flags[1:] != flags[:-1]).tolist()
             spans = [{"start": x, "end": y} for x, y in zip(edges[::2], edges[1::2])]
-        out.append((b - a, spans, sorted(x for x in items[doc] if x is not None) if doc in items else [], longest.get(doc, 0)))
+            longest = max(index.longest_match(symbols[a + s["start"] : a + s["end"]].tobytes()) for s in spans)
+        out.append((b - a, spans, sorted(x for x in items.get(doc, ()) if x is not None), longest))
     return out
 
 
@@ -150,7 +229,7 @@ def merged(one: tuple, other: tuple) -> tuple:
 
 def benchmark_blocks(benchmark: DataFrame):
     """The benchmark's ``(item_id, text)`` in blocks of about ``BLOCK_BYTES``, one in memory at a time."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     count = size // BLOCK_BYTES + 1
     for i in range(count):

@@ -1,11 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyfold.llm import contamination
-from skyfold.llm.contamination import is_contaminated, remove_contaminated, search_benchmark, words_hit
+from skyfold.llm.contamination import BenchmarkIndex, is_contaminated, remove_contaminated, search_benchmark, search_shard, words_hit
 
 rng = random.Random(11)
 WORDS = [f"w{i}" for i in range(40)] + ["É", "x-y", "Zoë"]
@@ -67,3 +68,17 @@ def test_removal_keeps_columns_and_clean_rows(spark, make_docs):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 4
     assert remove_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_memory_grows_with_the_words_of_an_item():
+    words = [f"n{i}" for i in range(100_000)]
+    half = len(words) // 2
+    text = " ".join(words[half:] + ["between"] + words[: half + 5])
+    tracemalloc.start()
+    index = BenchmarkIndex([("long", " ".join(words)), ("short", "n7 n8")], 13)
+    found = search_shard([text.encode(), b"n6 n7 n8 n9"], index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0] == (len(words) + 6, [{"start": 0, "end": half}, {"start": half + 1, "end": len(words) + 6}], ["long", "short"], half + 5)
+    assert found[1] == (4, [{"start": 1, "end": 3}], ["short"], 2)
+    assert peak < 100 << 20
