@@ -4,6 +4,10 @@ Repetitive text compresses far better than prose, and encoded or random bytes fa
 Short texts compress less, so the accepted band depends on the length. A text is also cut
 into fixed chunks, so a long document with a repetitive or incompressible part is found
 although its overall ratio looks normal.
+
+UTF-8 spends up to three bytes on a letter of some alphabets, most of which compress to nothing.
+Texts are measured in a form that takes one byte for a letter of any alphabet, so that the same
+limits suit all of them.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ NOT_A_WORD_CHARACTER = SPACES + bytes(range(0x80, 0xC0))
 
 @dataclass(frozen=True)
 class CompressionRules:
-    """Accepted ratios of text bytes to compressed bytes.
+    """Accepted ratios of text bytes (in the form of ``letter_bytes``) to compressed bytes.
 
     ``bands``: (bytes below which the band holds, least ratio, largest ratio); the last has
     no upper length. Prose has a ratio of about 1.4 at 300 bytes and 2 to 3 from a few
@@ -62,6 +66,24 @@ MEASURES = (
 )
 
 
+def letter_bytes(text: bytes) -> bytes:
+    """The text with one byte for each character of the block of 128 code points in use.
+
+    ASCII stays as it is. Other characters keep their lower seven bits; two bytes for the block
+    go before a character of another block than the last. Characters of large scripts, which
+    jump between blocks and say more each, so take about three bytes, as in UTF-8.
+    """
+    if text.isascii():
+        return text
+    points = np.frombuffer(text.decode().encode("utf-32-le"), "<u4")
+    beyond = np.flatnonzero(points > 127)
+    blocks = points[beyond] >> 7
+    moved = np.diff(blocks, prepend=np.uint32(0)) != 0
+    letters = np.where(points > 127, points & 127 | 128, points).astype(np.uint8)
+    at, blocks = beyond[moved], blocks[moved]
+    return np.insert(letters, np.repeat(at, 2), np.stack([blocks >> 8 | 128, blocks & 255], axis=1).ravel().astype(np.uint8)).tobytes()
+
+
 def measure(text: bytes, rules: CompressionRules, compress) -> tuple:
     """The values of ``MEASURES`` for one text."""
     words = text.split()
@@ -78,13 +100,14 @@ def measure(text: bytes, rules: CompressionRules, compress) -> tuple:
     base_failed = n_words < 20 or 100 * n_repeat > 30 * n_words
 
     ratio, bad = None, None
+    form = letter_bytes(text)
     if text:
-        ratio = len(text) / len(compress(text))
+        ratio = len(form) / len(compress(form))
         # A last chunk of under half the size joins the one before it.
-        cuts = list(range(0, max(len(text) - rules.chunk_bytes // 2, 1), rules.chunk_bytes)) + [len(text)]
-        chunks = [text[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) > 2 else []
+        cuts = list(range(0, max(len(form) - rules.chunk_bytes // 2, 1), rules.chunk_bytes)) + [len(form)]
+        chunks = [form[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) > 2 else []
         bad = sum(not rules.accepts(len(c), len(c) / len(compress(c))) for c in chunks) / max(len(chunks), 1)
-    kept = not base_failed and rules.accepts(len(text), ratio) and bad <= rules.bad_chunk_share
+    kept = not base_failed and rules.accepts(len(form), ratio) and bad <= rules.bad_chunk_share
     return (
         n_words,
         len(text.translate(None, NOT_A_WORD_CHARACTER)),

@@ -3,7 +3,7 @@ import random
 import re
 import string
 
-from skyfold.llm.quality import keep_good_documents, measure_quality
+from skyfold.llm.quality import keep_good_documents, letter_bytes, measure_quality
 from skyfold.llm.text import repeated_windows
 
 rng = random.Random(5)
@@ -72,6 +72,28 @@ def test_rejects_encoded_text_of_any_length(make_docs):
     assert sum(not r.base_failed for r in rows) > 300  # so it's the ratio that rejects them
 
 
+def test_limits_suit_every_alphabet(make_docs):
+    """Made-up texts, good, repetitive or encoded, with their letters replaced one for one."""
+    texts = [prose(n, n) for n in range(45, 1500, 60)]
+    texts += [" ".join(w for word in VOCABULARY[i : i + 40] for w in [word] * 6) for i in range(0, 200, 40)]
+    texts += [base64.b64encode(rng.randbytes(n)).decode() for n in (500, 2000, 9000)]
+    texts[-3:] = ["\n".join(t[i : i + 30] for i in range(0, len(t), 30)) for t in texts[-3:]]
+    latin = string.ascii_letters + string.digits
+    alphabets = [latin] + ["".join(chr(first + i) for i in range(62)) for first in (0x430, 0x915, 0xE01, 0x10A0)]
+    rows = [(100 * k + i, t.translate(str.maketrans(latin, letters))) for k, letters in enumerate(alphabets) for i, t in enumerate(texts)]
+    kept = {r.doc_id for r in measure_quality(make_docs(rows)).collect() if r.kept}
+    good = {i for i in kept if i < 100}
+    assert good == set(range(len(texts) - 8))
+    assert kept == {100 * k + i for k in range(len(alphabets)) for i in good}
+
+
+def test_letter_bytes():
+    assert letter_bytes(b"plain") == b"plain"
+    assert letter_bytes("aéè é".encode()) == b"a\x80\x01\xe9\xe8 \xe9"
+    assert len(letter_bytes("कखग घ".encode())) == 5 + 2
+    assert len(letter_bytes("漢字文書".encode())) == 12
+
+
 def test_kept_rows_keep_all_columns_and_clashing_names(make_docs):
     docs = make_docs([(1, prose(50))]).selectExpr("*", "7 as kept", "'x' as ratio")
     assert keep_good_documents(docs).collect() == docs.collect()
