@@ -6,6 +6,8 @@ scored by each, with each word summed over all its splits, and the likeliest lan
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyfold.llm.lattice import MARK, Lattice, fit, read_pieces, word_table
 from skyfold.llm.memory import frees_memory
+from skyfold.llm.storage import stored
 from skyfold.llm.text import utf8
 
 UNKNOWN = "und"
@@ -27,7 +30,7 @@ def training_words(docs: DataFrame, most_characters: int) -> DataFrame:
     sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("size") < most_characters)
-    lowered = F.lower(F.col("text"))
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)  # as the texts to be judged
     words = sample.select("lang", F.explode(F.split(lowered, r"[ \t-\r]+")).alias("word")).where("word <> ''")
     return words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -42,7 +45,7 @@ def identify_languages(docs: DataFrame, held_out: Column, model_file: str, most_
     """
     spark = docs.sparkSession
     pieces, guess = read_pieces(model_file)
-    words = training_words(docs.where(~F.coalesce(held_out, F.lit(False))), most_characters)
+    words = stored(training_words(docs.where(~F.coalesce(held_out, F.lit(False))), most_characters), "training-words")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     if languages:
         model = (F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1).alias("model")

@@ -3,12 +3,14 @@
 A unigram model gives each piece a probability; a split has the product of its pieces'. The
 pieces that fit into a word form a lattice, and a forward pass over it adds up all splits in
 log space. The pieces are those of a fixed public vocabulary; their probabilities are
-fitted to word counts by expectation maximisation. Words of equal length are worked on together.
+fitted to word counts by expectation maximisation. Words of equal length are worked on together,
+long ones singly.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,19 @@ def step_hash(hashes: np.ndarray, byte: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def path_sums(size: int, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log sum over all paths from 0 to each of ``size + 1`` places, along edges with log ``weights``."""
+    order = np.argsort(ends, kind="stable")
+    bounds = np.searchsorted(ends[order], np.arange(size + 2)).tolist()
+    starts, weights = starts[order].tolist(), weights[order].tolist()
+    sums = [0.0]
+    for a, b in zip(bounds[1:], bounds[2:]):
+        terms = [sums[start] + weight for start, weight in zip(starts[a:b], weights[a:b])]
+        top = max(terms)
+        sums.append(top + log(sum([exp(term - top) for term in terms])))
+    return np.array(sums)
+
+
 class Lattice:
     """Finds the pieces inside words."""
 
@@ -69,31 +84,41 @@ class Lattice:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.hashes >> np.uint64(42)] = True
 
+    def pieces_at(self, letters: np.ndarray, starts: np.ndarray, most: int):
+        """``(size, rows, pieces)``: the pieces of up to ``most`` bytes that begin at ``starts``, by size.
+
+        ``rows`` are places in ``starts``. Nothing may begin within the last ``most - 1`` letters.
+        """
+        rows, hashes = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+        for size in range(1, min(self.longest, most) + 1):
+            hashes = step_hash(hashes, letters[starts[rows] + size - 1])
+            near = self.maybe[hashes >> np.uint64(42)]
+            rows, hashes = rows[near], hashes[near]
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            near = self.hashes[at] == hashes
+            rows, hashes, at = rows[near], hashes[near], at[near]
+            if not len(rows):
+                return
+            pieces = self.found[at]
+            whole = pieces >= 0
+            yield size, rows[whole], pieces[whole]
+
     def edges(self, words: list[bytes]):
         """``(start, end, rows, pieces)``: the pieces of words of one length, by start."""
         size = len(words[0])
-        if size > LONG:
-            for word in words if len(words) == 1 else ():
-                for i in range(size):
-                    for j in range(i + 1, min(i + self.longest, size) + 1):
-                        if (piece := self.ids.get(word[i:j])) is not None:
-                            yield i, j, np.zeros(1, np.int64), np.array([piece])
-            return
-        letters = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), size)
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        first = np.arange(0, len(letters), size)
         for i in range(size):
-            rows, hashes = np.arange(len(words)), np.zeros(len(words), np.uint64)
-            for j in range(i + 1, min(i + self.longest, size) + 1):
-                hashes = step_hash(hashes, letters[rows, j - 1])
-                near = self.maybe[hashes >> np.uint64(42)]
-                rows, hashes = rows[near], hashes[near]
-                at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                near = self.hashes[at] == hashes
-                rows, hashes, at = rows[near], hashes[near], at[near]
-                if not len(rows):
-                    break
-                pieces = self.found[at]
-                whole = pieces >= 0
-                yield i, j, rows[whole], pieces[whole]
+            for n, rows, pieces in self.pieces_at(letters, first + i, size - i):
+                yield i, i + n, rows, pieces
+
+    def long_edges(self, word: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and pieces of all pieces in one long word."""
+        letters = np.frombuffer(word + bytes(self.longest), np.uint8)
+        found = [(rows, rows + n, pieces) for n, rows, pieces in self.pieces_at(letters, np.arange(len(word)), self.longest)]
+        starts, ends, pieces = map(np.concatenate, zip(*found))
+        inside = ends <= len(word)
+        return starts[inside], ends[inside], pieces[inside]
 
     def groups(self, words: list[bytes]) -> list[np.ndarray]:
         """Places of words that go through the lattice together."""
@@ -110,6 +135,11 @@ class Lattice:
         """Log probability of each word, a column for each model in ``log_probs`` (pieces by models)."""
         out = np.zeros((len(words), log_probs.shape[1]))
         for group in self.groups(words) if words else ():
+            if len(words[group[0]]) > LONG:
+                starts, ends, pieces = self.long_edges(words[group[0]])
+                size = len(words[group[0]])
+                out[group[0]] = [path_sums(size, starts, ends, own[pieces])[-1] for own in log_probs.T]
+                continue
             forward, _ = self.forward([words[i] for i in group], lambda rows, pieces: log_probs[pieces], log_probs.shape[1], False)
             out[group] = forward[:, -1]
         return out
@@ -130,6 +160,14 @@ class Lattice:
         counts = np.zeros(log_probs.shape)
         for group in self.groups(words) if words else ():
             own = models[group]
+            if len(words[group[0]]) > LONG:
+                starts, ends, pieces = self.long_edges(words[group[0]])
+                size, weights = len(words[group[0]]), log_probs[pieces, own[0]]
+                before = path_sums(size, starts, ends, weights)
+                after = path_sums(size, size - ends, size - starts, weights)[::-1]
+                share = np.exp(before[starts] + weights + after[ends] - before[-1])
+                np.add.at(counts, (pieces, own[0]), share * times[group[0]])
+                continue
             weigh = lambda rows, pieces, own=own: log_probs[pieces, own[rows]][:, None]
             forward, edges = self.forward([words[i] for i in group], weigh, 1, True)
             backward = np.full(forward.shape, -np.inf)

@@ -13,13 +13,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.llm.lattice import END, MARK, Lattice, fit, read_pieces, word_table
 from skyfold.llm.memory import frees_memory
 from skyfold.llm.storage import stored
-from skyfold.llm.text import utf8
+from skyfold.llm.text import byte_blocks, utf8
+
+#: Bytes of text in a block.
+BLOCK_BYTES = 16 << 20
 
 
 def tokenised_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -32,7 +35,7 @@ def tokenised_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     @frees_memory
     def tokenise(batches):
         block = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in byte_blocks(batches, 2, BLOCK_BYTES):
             words, tokens = word_table(batch.column(2).to_pylist())
             words.append(END)
             tokens = [np.append(t, np.int32(len(words) - 1)) for t in tokens]
@@ -69,14 +72,11 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str) -> DataF
     """
     spark = docs.sparkSession
     blocks = stored(tokenised_blocks(docs, held_out), "token-blocks")
-    # A word has one row for each block at most, however frequent it is.
-    word = Window.partitionBy("word")
     asked = blocks.where("word is not null").select("block", "place", "word", "n")
-    counted = stored(
-        asked.withColumn("total", F.sum("n").over(word)).withColumn("first", F.row_number().over(word.orderBy("block")) == 1).drop("n"),
-        "word-counts",
-    )
-    seen = counted.where(F.col("first") & (F.col("total") > 0))
+    totals = stored(asked.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    # Both sides are plain tables, so Spark can split a word that very many blocks ask for.
+    counted = asked.join(totals, "word").select(F.col("block").alias("of_block"), "place", "word", "total")
+    seen = totals.where("total > 0")
     n, v = seen.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
 
     pieces, guess = read_pieces(model_file)
@@ -105,7 +105,7 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str) -> DataF
     texts = blocks.where("tokens is not null").select("block", "doc_id", "held_out", "tokens")
     return (
         texts.groupBy("block")
-        .cogroup(counted.select("block", "place", "word", "total").groupBy("block"))
+        .cogroup(counted.groupBy("of_block"))
         .applyInArrow(
             score,
             f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

@@ -111,11 +111,13 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     places = alike.groupBy("text_hash", "doc_id").agg(F.collect_set("at").alias("at"))
 
     windows = stored(windows_around(docs, places, least_words), "windows")
-    repeated = (
+    # Stored, so that the join has a shuffle of its own, in which Spark can split a very common window.
+    repeated = stored(
         windows.groupBy("window")
         .agg(F.min("doc_id").alias("first_doc_id"), F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
         .where("a <> b")
-        .select("window", "first_doc_id")
+        .select("window", "first_doc_id"),
+        "repeated-windows",
     )
     found = windows.join(repeated, "window").select("text_hash", "start", "last", "first_doc_id")
     order = Window.partitionBy("text_hash").orderBy("start")

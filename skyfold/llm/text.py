@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")).cast("binary")
 
 
+def byte_blocks(batches, column: int, size: int):
+    """The same rows in batches that are cut where their texts pass another ``size`` bytes."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+        full = np.searchsorted(ends, np.arange(size, ends[-1] if len(ends) else 0, size))
+        cuts = np.unique([0, *full, batch.num_rows]).tolist()
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """One 64-bit hash for each run of ``width`` neighbouring hashes (needs at least that many)."""
     n = len(values) - width + 1

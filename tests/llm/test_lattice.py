@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyfold.llm.language import identify_languages
+from skyfold.llm import lattice, likelihood
+from skyfold.llm.language import identify_languages, training_words
 from skyfold.llm.lattice import Lattice, fit, read_pieces
 from skyfold.llm.likelihood import score_documents
 from skyfold.llm.queries import piece_file
@@ -57,16 +58,26 @@ def test_expected_counts_weigh_the_splits():
     assert np.allclose(found, want)
 
 
+def test_long_words_have_the_same_expected_counts(monkeypatch):
+    words = [b" " + "".join(rng.choices("abé", k=k)).encode() for k in (3, 50, 60)]
+    args = words, np.array([3, 2, 1]), np.array([0, 1, 1]), np.log(np.stack([PROBS, PROBS[::-1]], axis=1))
+    found = Lattice(PIECES).expected(*args)
+    monkeypatch.setattr(lattice, "LONG", 4)
+    assert np.allclose(found, Lattice(PIECES).expected(*args))
+
+
 def test_fit_raises_the_likelihood(spark):
     counts = [(0, b" abab", 500), (0, b" ba", 300)]
     words = spark.createDataFrame(counts, "model long, word binary, n long")
-    lattice = Lattice(PIECES)
-    likelihood = lambda logs: sum(n * s for (_, _, n), s in zip(counts, lattice.score([w for _, w, _ in counts], logs)[:, 0]))
-    steps = [likelihood(fit(words, 1, PIECES, PROBS, rounds=k, prior=1.0)) for k in range(4)]
+    scores = Lattice(PIECES).score
+    total = lambda logs: sum(n * s for (_, _, n), s in zip(counts, scores([w for _, w, _ in counts], logs)[:, 0]))
+    steps = [total(fit(words, 1, PIECES, PROBS, rounds=k, prior=1.0)) for k in range(4)]
     assert steps == sorted(steps) and steps[3] > steps[0] + 100
 
 
-def test_base_score_matches_plain_counts(make_docs):
+@pytest.mark.parametrize("block", [1 << 24, 10])
+def test_base_score_matches_plain_counts(make_docs, monkeypatch, block):
+    monkeypatch.setattr(likelihood, "BLOCK_BYTES", block)
     texts = [None, "", "The cat", "the CAT sat\n\x0bon it", "dog", "x" * 90, "cat cat", "Été été"]
     docs = make_docs([*enumerate(texts), (None, "cat")]).selectExpr("*", "1 as word")
     held = F.coalesce(F.col("doc_id") % 4 == 2, F.lit(False))
@@ -83,6 +94,11 @@ def test_base_score_matches_plain_counts(make_docs):
     assert score_documents(docs.limit(0), held, piece_file()).collect() == []
 
 
+def test_training_lowers_the_letters_that_scoring_lowers(make_docs):
+    found = training_words(make_docs([(1, "Der ÉTÉ der", "de")]), 100)
+    assert sorted(map(tuple, found.collect())) == [("de", "der", 2), ("de", "ÉtÉ", 1)]
+
+
 def test_languages_of_held_out_texts(make_docs):
     english = "the of and to in is that it was for on are with as his they at be this from have or by one had not but what all were when".split()
     german = "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach".split()
