@@ -77,16 +77,33 @@ def segment_keys(segments: int, distance: int) -> list[tuple[int, int, list[int]
     return keys
 
 
-def near_pairs(prints: DataFrame, distance: int, segments: int = 3) -> DataFrame:
+def best_segments(count: int, distance: int) -> int:
+    """The number of segments that takes the fewest lookups and comparisons for ``count`` fingerprints.
+
+    Few fingerprints share a key of a long segment, but many keys are near it. Any number gives the
+    same pairs.
+    """
+
+    def work(segments: int) -> float:
+        return sum(len(ball) * (1 + count / (mask + 1)) for _, mask, ball in segment_keys(segments, distance))
+
+    least = max(2, (distance + 1) // 2)  # with fewer, a fingerprint would have thousands of keys
+    return min(range(least, max(least, 3) + 1), key=work)
+
+
+def near_pairs(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     """Pairs ``a < b`` of distinct ``fingerprint`` values that differ in at most ``distance`` bits."""
-    entries, lookups = [], []
-    for segment, (low, mask, ball) in enumerate(segment_keys(segments, distance)):
-        key = F.shiftrightunsigned("fingerprint", low).bitwiseAND(mask)
-        keyed = [F.struct(F.lit(segment).alias("segment"), key.bitwiseXOR(change).alias("key")) for change in ball]
-        entries.append(keyed[0])  # the key itself
-        lookups += keyed
-    table = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*entries)).alias("at")).select("at.*", "b")
-    probes = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*lookups)).alias("at")).select("at.*", "a")
+    tables = segment_keys(segments, distance)
+
+    def keyed(name: str, changes: list[tuple[int, int, int, int]]) -> DataFrame:
+        ways = F.array(*(F.struct(*(F.lit(v).cast("long").alias(n) for v, n in zip(c, ("segment", "low", "mask", "change")))) for c in changes))
+        key = F.expr("(shiftrightunsigned(fingerprint, int(way.low)) & way.mask) ^ way.change")
+        return prints.select("fingerprint", F.explode(ways).alias("way")).select(
+            F.col("way.segment").alias("segment"), key.alias("key"), F.col("fingerprint").alias(name)
+        )
+
+    table = keyed("b", [(i, low, mask, 0) for i, (low, mask, _) in enumerate(tables)])
+    probes = keyed("a", [(i, low, mask, change) for i, (low, mask, ball) in enumerate(tables) for change in ball])
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
     same = (probes["segment"] == table["segment"]) & (probes["key"] == table["key"])
     return probes.join(table, same & near).select("a", "b")
@@ -102,10 +119,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4)
     """
     prints = materialize(fingerprints(docs, shingle))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(near_pairs(distinct, distance)).withColumnRenamed("node", "fingerprint")
+    links = near_pairs(distinct, distance, best_segments(distinct.count(), distance))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     ids = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    components = rooted.join(ids, "root").select("fingerprint", "component_id")
+    components = join_small(rooted, ids, "root").select("fingerprint", "component_id")
     return prints.join(components, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

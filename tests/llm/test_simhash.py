@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from skyfold.llm.components import connected_components
-from skyfold.llm.simhash import fingerprint, group_near_duplicates, keep_one_of_each_group, near_pairs, segment_keys
+from skyfold.llm.simhash import best_segments, fingerprint, group_near_duplicates, keep_one_of_each_group, near_pairs, segment_keys
 
 rng = random.Random(3)
 
@@ -31,13 +31,18 @@ def test_pairs_are_exactly_those_within_the_distance(spark):
         values |= {x ^ sum(1 << b for b in rng.sample(range(64), n)) for n in (1, 3, 4, 5, 6)}
     values = sorted(map(signed, values))
     table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
-    for distance, segments in ((4, 3), (4, 4), (3, 5), (0, 2)):
+    for distance, segments in ((4, 3), (4, 2), (3, 5), (0, 2), (8, 4)):
         found = {tuple(r) for r in near_pairs(table, distance, segments).collect()}
         mask = (1 << 64) - 1
         assert found == {(a, b) for a in values for b in values if a < b and ((a ^ b) & mask).bit_count() <= distance}
     assert sum(len(ball) for *_, ball in segment_keys(3, 4)) == 46
 
 
+def test_larger_tables_get_longer_segments():
+    assert [best_segments(n, 4) for n in (0, 10**6, 10**9)] == [3, 3, 2]
+    assert best_segments(10**6, 8) == 4
+
+
 def test_components(spark):
     n = 300
     links = [(i, i + 1) for i in range(1, n) if i % 50] + [(7, 7), (None, 3), (400, 299), (299, 400)]
