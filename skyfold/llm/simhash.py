@@ -124,7 +124,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4)
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     ids = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     components = join_small(rooted, ids, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint", "left").select(
+    return join_small(prints, components, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
