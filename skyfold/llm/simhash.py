@@ -9,42 +9,64 @@ what is found there is compared in full. Equal fingerprints count once, so copie
 
 from __future__ import annotations
 
-from itertools import accumulate, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.joins import join_small, materialize
 from skyfold.llm.components import connected_components
 from skyfold.llm.memory import frees_memory
-from skyfold.llm.text import utf8
+from skyfold.llm.text import byte_blocks, utf8, xxh64_of_spans
 
 BITS = 64
 #: For each byte, its 8 bits in 8 lanes of one byte each: up to 255 can be added at once.
 LANES = np.array([sum((byte >> i & 1) << (8 * i) for i in range(8)) for byte in range(256)], np.uint64)
+#: Bytes of text whose runs are hashed together.
+BLOCK_BYTES = 1 << 20
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
-    """The SimHash of a text: XXH64 (seed 42) of its runs of ``shingle`` lower-cased words.
+    """The SimHash of one text, see :func:`text_fingerprints`."""
+    return int(text_fingerprints([text], shingle)[0])
+
+
+def text_fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
+    """The SimHash of each text: XXH64 (seed 42) of its runs of ``shingle`` lower-cased words.
 
     Words are separated by white space and A-Z are lowered. A text of fewer words is one
     run; one without words has fingerprint 0. A bit is set if more than half the hashes have it.
+    All runs are hashed together, which takes a fraction of the time of one call for each.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = list(accumulate(len(w) + 1 for w in words))
-    starts, ends = [0, *ends], ends[min(shingle, len(words)) - 1 :]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a : b - 1], 42) for a, b in zip(starts, ends)], np.uint64)
-    lanes = LANES[hashes.astype("<u8").view(np.uint8).reshape(-1, 8)]
-    sums = np.add.reduceat(lanes, np.arange(0, len(lanes), 255), axis=0)
-    counts = sums.view(np.uint8).reshape(len(sums), BITS).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
+    prints = np.zeros(len(texts), np.uint64)
+    words = [text.lower().split() for text in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    filled = np.flatnonzero(sizes)
+    if not len(filled):
+        return prints
+    joined = b" ".join(b" ".join(words[i]) for i in filled.tolist())
+    del words
+    ends = np.append(np.flatnonzero(np.frombuffer(joined, np.uint8) == 32), len(joined))
+    starts = np.append(0, ends[:-1] + 1)
+
+    # A text's runs begin at its first words, one after the other.
+    sizes = sizes[filled]
+    counts = np.maximum(sizes - shingle, 0) + 1
+    first_run = np.cumsum(counts) - counts
+    first_word = np.cumsum(sizes) - sizes
+    begin = np.arange(counts.sum()) + np.repeat(first_word - first_run, counts)
+    hashes = xxh64_of_spans(joined, starts[begin], ends[begin + np.repeat(np.minimum(sizes, shingle) - 1, counts)], 42)
+
+    # Bits are summed over up to 255 runs of a text at a time, then over the text.
+    groups = (counts + 254) // 255
+    first_group = np.cumsum(groups) - groups
+    cuts = np.repeat(first_run - 255 * first_group, groups) + 255 * np.arange(groups.sum())
+    sums = np.add.reduceat(LANES[hashes.astype("<u8").view(np.uint8).reshape(-1, 8)], cuts, axis=0)
+    bits = np.add.reduceat(sums.view(np.uint8).reshape(len(sums), BITS), first_group, axis=0, dtype=np.int64)
+    prints[filled] = np.packbits(2 * bits > counts[:, None], axis=1, bitorder="little").view("<u8").ravel()
+    return prints
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
@@ -53,8 +75,8 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
     @frees_memory
     def run(batches):
-        for batch in batches:
-            found = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], np.uint64)
+        for batch in byte_blocks(batches, 1, BLOCK_BYTES):
+            found = text_fingerprints(batch.column(1).to_pylist(), shingle)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
     return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(run, f"doc_id {id_type}, fingerprint long")

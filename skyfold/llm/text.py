@@ -48,9 +48,10 @@ def repeated_windows(words: list[bytes], width: int) -> np.ndarray:
     if n < 2:
         return found
     hashes = window_hashes(np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64), width)
-    order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
+    ordered = np.sort(hashes)  # much faster than finding the order, which few texts need
+    same = ordered[1:] == ordered[:-1]
     if same.any():
+        order = np.argsort(hashes)
         alike = np.union1d(order[1:][same], order[:-1][same]).tolist()
         texts = [b" ".join(words[i : i + width]) for i in alike]
         times = Counter(texts)
@@ -99,6 +100,64 @@ def word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return hashes
 
 
+#: The primes of XXH64.
+P1, P2, P3, P4, P5 = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
+
+def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values << np.uint64(bits)) | (values >> np.uint64(64 - bits))
+
+
+def xxh64_of_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int, block: int = 1 << 14) -> np.ndarray:
+    """XXH64 of each ``data[start:end]``, all together; those over 256 bytes are hashed singly."""
+    data += bytes(8)
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    parts = [short_xxh64(eight, starts[i : i + block], (ends - starts)[i : i + block], seed) for i in range(0, len(starts), block)]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
+    for i in np.flatnonzero(ends - starts > 256).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]], seed)
+    return hashes
+
+
+def short_xxh64(eight: np.ndarray, starts: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+    """XXH64 of spans of up to 256 bytes; ``eight`` has the eight bytes from each position on."""
+    mix = lambda sums, read: rotated(sums + read * P2, 31) * P1
+    first = np.array([seed], np.uint64)
+    hashes = np.repeat(first + P5, len(starts))
+    long = np.flatnonzero((sizes >= 32) & (sizes <= 256))
+    if len(long):
+        lanes = [np.repeat(x, len(long)) for x in (first + P1 + P2, first + P2, first, first - P1)]
+        for done in range(0, 256, 32):
+            some = np.flatnonzero(sizes[long] >= done + 32)
+            if not len(some):
+                break
+            at = starts[long[some]] + done
+            for i, lane in enumerate(lanes):
+                lane[some] = mix(lane[some], eight[at + 8 * i])
+        joined = sum(rotated(lane, bits) for lane, bits in zip(lanes, (1, 7, 12, 18)))
+        for lane in lanes:
+            joined = (joined ^ mix(np.uint64(0), lane)) * P1 + P4
+        hashes[long] = joined
+    hashes += sizes.astype(np.uint64)
+
+    at, left = starts + (sizes & ~31), sizes & 31
+    for done in (0, 8, 16):
+        some = np.flatnonzero(left >= done + 8)
+        hashes[some] = rotated(hashes[some] ^ mix(np.uint64(0), eight[at[some] + done]), 27) * P1 + P4
+    at, left = at + (left & ~7), left & 7
+    some = np.flatnonzero(left >= 4)
+    hashes[some] = rotated(hashes[some] ^ ((eight[at[some]] & FIRST_BYTES[4]) * P1), 23) * P2 + P3
+    at, left = at + (left & 4), left & 3
+    for done in range(3):
+        some = np.flatnonzero(left > done)
+        hashes[some] = rotated(hashes[some] ^ ((eight[at[some] + done] & FIRST_BYTES[1]) * P5), 11) * P1
+    hashes = (hashes ^ (hashes >> np.uint64(33))) * P2
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * P3
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Positions that hold the smallest value of some window of ``width`` (the last if tied).
 

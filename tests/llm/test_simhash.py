@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import xxhash
 
 from skyfold.llm.components import connected_components
-from skyfold.llm.simhash import best_segments, fingerprint, group_near_duplicates, keep_one_of_each_group, near_pairs, segment_keys
+from skyfold.llm.simhash import best_segments, fingerprint, group_near_duplicates, keep_one_of_each_group, near_pairs, segment_keys, text_fingerprints
+from skyfold.llm.text import xxh64_of_spans
 
 rng = random.Random(3)
 
@@ -21,6 +23,17 @@ def test_fingerprints_match_a_plain_reading():
         assert fingerprint(text.encode(), 4) == plain_fingerprint(text)
 
 
+def test_many_texts_are_hashed_together():
+    texts = [" ".join(rng.choices(["Aé", "b" * 9, "C" * 40, "d" * 300], k=n)) for n in (0, 600, 1, 3, 0, 4, 256, 258, 5)]
+    assert text_fingerprints([t.encode() for t in texts], 4).tolist() == [plain_fingerprint(t) for t in texts]
+    assert text_fingerprints([b"", b" "], 4).tolist() == [0, 0]
+
+    data = rng.randbytes(700)
+    ends = np.arange(len(data) + 1)
+    expected = [xxhash.xxh64_intdigest(data[n // 2 : n], 42) for n in ends.tolist()]
+    assert xxh64_of_spans(data, ends // 2, ends, 42).tolist() == expected
+
+
 def signed(x):
     return x - (1 << 64) if x >> 63 else x
 
